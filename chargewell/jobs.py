@@ -591,8 +591,15 @@ def ingest_vehicle_fleet(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def ingest_traffic_results(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Load the traffic results into the lake; return them with the row number as ``nr``.
+
+    The stored table keeps the row number under its source name ``line_no``:
+    ``nr`` and the site number ``Nr`` differ only in case, which a
+    case-insensitive session cannot store side by side.
+    """
     lh = _lakehouse(spark, lake_dir)
-    return lh.publish(TABLES["traffic_lake"], text.traffic_results_lake(lh.traffic_results))
+    stored = lh.publish(TABLES["traffic_lake"], lh.traffic_results)
+    return text.traffic_results_lake(stored)
 
 
 def extract_catalogue_link(spark: SparkSession, lake_dir: str) -> DataFrame:

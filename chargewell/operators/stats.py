@@ -65,13 +65,17 @@ def describe_numeric(df: DataFrame, columns: list[str],
                .withColumn("lo", F.floor("pos").cast("int"))
                .withColumn("hi", F.ceil("pos").cast("int"))
                .withColumn("frac", F.col("pos") - F.col("lo")))
-    # one or two sorted values per (measure, quantile): a bounded lookup table
-    wanted = F.broadcast(targets.select("measure", "q", "lo", "hi", "frac"))
-    lo_vals = ranked.join(wanted, (ranked["measure"] == wanted["measure"]) & (ranked["rank"] == wanted["lo"]))
-    lo_vals = lo_vals.select(wanted["measure"], "q", "frac", F.col("value").alias("v_lo"), "hi")
-    hi_vals = ranked.select(F.col("measure").alias("m2"), F.col("rank").alias("r2"),
-                            F.col("value").alias("v_hi"))
-    picked = (lo_vals.join(hi_vals, (lo_vals["measure"] == hi_vals["m2"]) & (lo_vals["hi"] == hi_vals["r2"]))
+    # the sorted values needed: at most two per (measure, quantile), a bounded table
+    positions = F.broadcast(targets.select("measure", F.explode(F.array("lo", "hi")).alias("rank"))
+                            .distinct())
+    picked = ranked.join(positions, ["measure", "rank"], "left_semi").select("measure", "rank", "value")
+    lo_v = picked.select(F.col("measure").alias("m_lo"), F.col("rank").alias("r_lo"),
+                         F.col("value").alias("v_lo"))
+    hi_v = picked.select(F.col("measure").alias("m_hi"), F.col("rank").alias("r_hi"),
+                         F.col("value").alias("v_hi"))
+    picked = (targets
+              .join(lo_v, (F.col("measure") == F.col("m_lo")) & (F.col("lo") == F.col("r_lo")))
+              .join(hi_v, (F.col("measure") == F.col("m_hi")) & (F.col("hi") == F.col("r_hi")))
               .select("measure", "q",
                       (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("v")))
     pivoted = picked.groupBy("measure").agg(

@@ -257,9 +257,9 @@ CONTRACTS = {
         ("operator_id",)),
     "charging_stations_static": TableContract(
         "charging_stations_static",
-        _cols(ColumnRule("evse_id", False, TEXT), ColumnRule("charging_station_id", True, TEXT),
-              ColumnRule("operator_id", True, TEXT), ColumnRule("city", True, TEXT),
-              ColumnRule("street", True, TEXT), ColumnRule("power", True),
+        _cols(ColumnRule("evse_id", False), ColumnRule("charging_station_id", True),
+              ColumnRule("operator_id", True), ColumnRule("city", True),
+              ColumnRule("street", True), ColumnRule("power", True),
               ColumnRule("id_postal_code", False)),
         ("evse_id",),
         (ForeignKey(("id_postal_code",), "postal_codes", ("id_postal_code",)),
@@ -307,7 +307,7 @@ CONTRACTS = {
     "electricity_production_plants": TableContract(
         "electricity_production_plants",
         _cols(ColumnRule("xtf_id", False), ColumnRule("id_postal_code", False),
-              ColumnRule("municipality", False, TEXT), ColumnRule("canton_abbreviation", False, 2),
+              ColumnRule("municipality", False), ColumnRule("canton_abbreviation", False),
               ColumnRule("id_sub_category", False), ColumnRule("total_power", False),
               ColumnRule("avg_monthly_production_kwh", True)),
         ("xtf_id",),
