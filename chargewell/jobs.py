@@ -12,10 +12,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, LongType,
-                               StringType, StructField, StructType)
+from pyspark.sql.types import (DateType, DoubleType, LongType, StringType,
+                               StructField, StructType)
 
-from chargewell.functions.time import date_stamp, poll_time, utc_date
+from chargewell.functions.time import poll_time, utc_date
 from chargewell.lake import Lake, Warehouse
 from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
@@ -604,3 +604,48 @@ def ingest_traffic_results(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def extract_catalogue_link(spark: SparkSession, lake_dir: str) -> DataFrame:
     return text.catalogue_links(_lakehouse(spark, lake_dir).lake.table("catalogue_responses"))
+
+
+# ====================================================================== streaming
+
+def _stream_paths(lh: Lakehouse, name: str) -> tuple[str, str]:
+    from chargewell.session import checkpoint_root
+    label = lh.warehouse.root.rsplit("/", 1)[-1]
+    return (lh.warehouse.path(f"streams/{name}"),
+            f"{checkpoint_root(lh.spark)}/chargewell/{label}/{name}")
+
+
+def stream_status_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream landed snapshot files into the status sink; return the sink's rows."""
+    from chargewell.streaming import ingest
+    lh = _lakehouse(spark, lake_dir)
+    sink, checkpoint = _stream_paths(lh, "status_ingest")
+    query = ingest.start_status_ingest(ingest.snapshot_stream(spark, lh.lake.root, "status_snapshots.parquet"),
+                                       sink, checkpoint)
+    query.awaitTermination()
+    return ingest.read_status_sink(spark, sink)
+
+
+def stream_daily_occupancy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream status rows into closed daily occupied counts; add the open days."""
+    from chargewell.streaming import occupancy as stream_occ
+    lh = _lakehouse(spark, lake_dir)
+    sink, checkpoint = _stream_paths(lh, "daily_occupancy")
+    query = stream_occ.start_daily_occupancy(_history_stream(spark, lh), sink, checkpoint)
+    query.awaitTermination()
+    return stream_occ.closed_and_open_days(spark, sink, lh.history)
+
+
+def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream status rows through per-EVSE state into an arrivals sink."""
+    from chargewell.streaming import arrivals as stream_arr
+    lh = _lakehouse(spark, lake_dir)
+    sink, checkpoint = _stream_paths(lh, "arrivals")
+    query = stream_arr.start_arrivals(_history_stream(spark, lh), sink, checkpoint)
+    query.awaitTermination()
+    return stream_arr.read_arrivals(spark, sink)
+
+
+def _history_stream(spark: SparkSession, lh: Lakehouse) -> DataFrame:
+    from chargewell.streaming.occupancy import status_stream
+    return status_stream(spark, lh.lake.root, "status_history.parquet")
