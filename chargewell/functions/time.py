@@ -15,7 +15,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def poll_time(stamp: Column) -> Column:
-    """Parse a UTC poll stamp; unreadable text gives NULL."""
+    """Parse a UTC poll stamp ``yyyyMMdd-HHmmss``; unreadable text gives NULL."""
     return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")),
                               F.lit(POLL_STAMP_PATTERN + "xx"))
 

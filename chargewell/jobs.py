@@ -33,6 +33,13 @@ DAY_SCHEMA = StructType([
     StructField("day_kwh", DoubleType()),
 ])
 
+DAILY_ACTIVITY_SCHEMA = StructType([
+    StructField("evse_id", StringType()),
+    StructField("date", DateType()),
+    StructField("day_cars", LongType()),
+    StructField("day_occupancy", LongType()),
+])
+
 TABLES = {
     "day": "charging_stations_occupancy_day",
     "period": "charging_stations_occupancy_period",
@@ -57,6 +64,11 @@ class Lakehouse:
         self.lake = Lake(spark, lake_dir)
         self.warehouse = Warehouse.for_lake(spark, lake_dir)
 
+    def _derived(self, name: str, tables: list[str], build) -> DataFrame:
+        """A derived table written once per version of the named lake tables."""
+        built = self.warehouse.derived(name, [self.lake.path(t) for t in tables], build)
+        return built
+
     # ------------------------------------------------------------ raw tables
     @cached_property
     def history(self) -> DataFrame:
@@ -89,11 +101,13 @@ class Lakehouse:
 
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return samples_ops.daily_activity(self.samples)
+        """Daily activity, written once per version of the status history."""
+        return self._derived("daily_activity", ["status_history"],
+                             lambda: samples_ops.daily_activity(self.samples))
 
     @cached_property
     def evse_lake(self) -> DataFrame:
-        return feeds.latest_evse_listing(self.master_pages)
+        return self._derived("evse_lake", ["evse_master"], lambda: feeds.latest_evse_listing(self.master_pages))
 
     @cached_property
     def power(self) -> DataFrame:
@@ -118,7 +132,7 @@ class Lakehouse:
 
     @cached_property
     def postal_dim(self) -> DataFrame:
-        return wh.dim_postal_codes(self.postal_directory)
+        return self._derived("postal_dim", ["postal_lines"], lambda: wh.dim_postal_codes(self.postal_directory))
 
     @cached_property
     def plants_lake(self) -> DataFrame:
@@ -126,7 +140,7 @@ class Lakehouse:
 
     @cached_property
     def postal_ext(self) -> DataFrame:
-        return wh.extend_postal_codes(self.postal_dim, self.plants_lake)
+        return self._derived("postal_ext", ["postal_lines", "power_plants"], lambda: wh.extend_postal_codes(self.postal_dim, self.plants_lake))
 
     @cached_property
     def operators(self) -> DataFrame:
@@ -134,7 +148,7 @@ class Lakehouse:
 
     @cached_property
     def evse(self) -> DataFrame:
-        return wh.dim_evse(self.evse_lake, self.postal_ext)
+        return self._derived("evse", ["evse_master", "postal_lines", "power_plants"], lambda: wh.dim_evse(self.evse_lake, self.postal_ext))
 
     @cached_property
     def evse_canton(self) -> DataFrame:
@@ -142,8 +156,8 @@ class Lakehouse:
 
     @cached_property
     def locations(self) -> DataFrame:
-        return feeds.station_positions(self.lake.table("station_features",
-                                                       feeds.STATION_FEATURE_SCHEMA))
+        return self._derived("locations", ["station_features"], lambda: feeds.station_positions(
+            self.lake.table("station_features", feeds.STATION_FEATURE_SCHEMA)))
 
     @cached_property
     def measuring_points(self) -> DataFrame:
@@ -151,7 +165,7 @@ class Lakehouse:
 
     @cached_property
     def point_coordinates(self) -> DataFrame:
-        return wh.dim_measuring_point_coordinates(self.sites)
+        return self._derived("point_coordinates", ["measuring_sites"], lambda: wh.dim_measuring_point_coordinates(self.sites))
 
     @cached_property
     def traffic(self) -> DataFrame:
@@ -159,7 +173,7 @@ class Lakehouse:
 
     @cached_property
     def fleet_lake(self) -> DataFrame:
-        return text.vehicle_fleet_lake(self.lake.table("vehicle_fleet", text.VEHICLE_FLEET_SCHEMA))
+        return self._derived("fleet_lake", ["vehicle_fleet"], lambda: text.vehicle_fleet_lake(self.lake.table("vehicle_fleet", text.VEHICLE_FLEET_SCHEMA)))
 
     @cached_property
     def cars(self) -> DataFrame:
@@ -167,7 +181,7 @@ class Lakehouse:
 
     @cached_property
     def plants(self) -> DataFrame:
-        return wh.fact_plants(self.plants_lake, self.postal_ext)
+        return self._derived("plants", ["power_plants", "postal_lines"], lambda: wh.fact_plants(self.plants_lake, self.postal_ext))
 
     # ------------------------------------------------------------ views
     @cached_property
@@ -206,7 +220,9 @@ class Lakehouse:
     # ------------------------------------------------------------ coverage
     @cached_property
     def traffic_points(self) -> DataFrame:
-        return coverage.traffic_points(self.traffic, self.measuring_points, self.point_coordinates)
+        return self._derived("traffic_points", ["traffic_results", "measuring_sites"],
+                             lambda: coverage.traffic_points(self.traffic, self.measuring_points,
+                                                             self.point_coordinates))
 
     @cached_property
     def evse_points(self) -> DataFrame:

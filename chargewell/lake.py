@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,3 +61,73 @@ class Warehouse:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
+
+    def derived(self, name: str, inputs: list[str], build: Callable[[], DataFrame],
+                partition_by: list[str] | None = None,
+                schema: StructType | None = None) -> DataFrame:
+        """A table derived from ``inputs``, written once per version of them.
+
+        The version is a digest of the input files' paths, sizes and
+        modification times, so changed inputs give a new table and unchanged
+        ones reuse the written one.  The table is written to a staging folder
+        and renamed into place, so readers never see a partial table.  Reading
+        the written table also cuts the lineage of later plans.
+        """
+        fs_root = _hadoop(self.spark)
+        version = _files_digest(self.spark, inputs)
+        target = self.path(f"_derived/{name}/{version}")
+        if not fs_root.exists(target):
+            staging = self.path(f"_derived/{name}/_staging-{uuid.uuid4().hex}")
+            writer = build().write.mode("overwrite")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(staging)
+            if not fs_root.rename(staging, target) and not fs_root.exists(target):
+                raise RuntimeError(f"could not publish derived table {target}")
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(target)
+
+
+class _HadoopPaths:
+    """Existence checks, listings and renames through the session's Hadoop FileSystem."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, path: str):
+        p = self._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self._conf)
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.exists(p))
+
+    def rename(self, src: str, dst: str) -> bool:
+        s, fs = self._path(src)
+        d, _ = self._path(dst)
+        fs.mkdirs(d.getParent())
+        return bool(fs.rename(s, d))
+
+    def files(self, path: str) -> list[tuple[str, int, int]]:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return []
+        found = []
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+        return found
+
+
+def _hadoop(spark: SparkSession) -> _HadoopPaths:
+    return _HadoopPaths(spark)
+
+
+def _files_digest(spark: SparkSession, paths: list[str]) -> str:
+    fs = _hadoop(spark)
+    listing = sorted(f for p in paths for f in fs.files(p))
+    return hashlib.sha1(repr(listing).encode("utf-8")).hexdigest()[:16]

@@ -1,15 +1,18 @@
 """Dense surrogate ids over a sort order, computed in parallel.
 
-Rows are range-partitioned and sorted on the order keys, the sorted data is
-checkpointed to the session's checkpoint folder (so both passes see the same
-placement), each partition's row count gives its starting offset, and every
-row's id is its partition offset plus its position within the partition.
-Only one count per partition reaches the driver.
+Rows are range-partitioned and sorted on the order keys, and each row gets its
+partition index and position within the partition.  That placement is
+written once with a reliable ``checkpoint()`` in the session's checkpoint
+folder: Spark's range partitioner samples its input with a seed tied to the
+plan, so two evaluations could place rows differently, and the offsets must
+describe the very rows they number.  Each partition's row count then gives its
+starting offset (a running sum over one row per partition, broadcast back),
+and a row's id is its partition offset plus its position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewell.session import checkpoint_root
@@ -18,29 +21,27 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above bi
 
 
 def assign_ids(df: DataFrame, order: list[str | Column], id_col: str,
-               start: int = 1, num_partitions: int | None = None) -> DataFrame:
+               start: int | Column = 1, num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` numbering rows start, start+1, ... in ``order`` without gaps.
 
-    Ties in ``order`` are numbered in an unspecified but consistent order.
+    ``start`` may be a scalar column (for example a scalar subquery giving the
+    largest existing id + 1).  Ties in ``order`` are numbered in an
+    unspecified order.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order)
-               .sortWithinPartitions(*order)
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_row", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
-    counts = sorted((r["_part"], r["count"])
-                    for r in ordered.groupBy("_part").count().collect())
-    pairs, running = [], start
-    for part, count in counts:
-        pairs += [F.lit(part), F.lit(running)]
-        running += count
-    if not pairs:
-        return ordered.drop("_part", "_row").withColumn(id_col, F.lit(None).cast("bigint"))
-    offsets = F.create_map(*pairs)
-    position = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    return (ordered
-            .withColumn(id_col, (offsets[F.col("_part")] + position).cast("bigint"))
-            .drop("_part", "_row"))
+    placed = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_row", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_BITS))
+              .checkpoint(eager=True))
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per range partition: a bounded table
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n"))
+                            .alias("_offset"))
+    first = start if isinstance(start, Column) else F.lit(start)
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(id_col, (F.col("_offset") + F.col("_row") + first).cast("bigint"))
+            .drop("_part", "_row", "_offset"))

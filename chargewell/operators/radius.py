@@ -52,10 +52,12 @@ def within_radius(small: DataFrame, large: DataFrame, radius_km: float,
     small = small.where(F.col(s_lon).isNotNull() & F.col(s_lat).isNotNull())
     large = large.where(F.col(l_lon).isNotNull() & F.col(l_lat).isNotNull())
 
-    extent = (small.select(F.col(s_lon).alias("lon"), F.col(s_lat).alias("lat"))
-              .unionByName(large.select(F.col(l_lon).alias("lon"), F.col(l_lat).alias("lat")))
+    # one pass over both sides' positions: extent of the data and size of the small side
+    extent = (small.select(F.col(s_lon).alias("lon"), F.col(s_lat).alias("lat"), F.lit(1).alias("s"))
+              .unionByName(large.select(F.col(l_lon).alias("lon"), F.col(l_lat).alias("lat"),
+                                        F.lit(0).alias("s")))
               .agg(F.max(F.abs("lat")).alias("lat"), F.min("lon").alias("lo"),
-                   F.max("lon").alias("hi"))
+                   F.max("lon").alias("hi"), F.sum("s").alias("n_small"))
               .first())
     if extent["lat"] is None:
         max_lat, lo, hi = 0.0, 0.0, 0.0
@@ -77,7 +79,7 @@ def within_radius(small: DataFrame, large: DataFrame, radius_km: float,
               .withColumn("_cx", F.floor(F.col("_l_lon") / F.lit(width)))
               .withColumn("_cy", F.floor(F.col("_l_lat") / F.lit(height))))
 
-    if small.count() * 9 <= broadcast_row_limit:
+    if (extent["n_small"] or 0) * 9 <= broadcast_row_limit:
         expanded = F.broadcast(expanded)
     distance = haversine_km(F.col("_s_lon"), F.col("_s_lat"), F.col("_l_lon"), F.col("_l_lat"))
     return (binned.join(expanded, ["_cx", "_cy"], "inner")

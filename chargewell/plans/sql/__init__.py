@@ -30,12 +30,12 @@ def statement(name: str) -> str:
     seen: list[str] = []
     for dep in _INCLUDE.findall(body):
         _fragment(dep, seen)
-    main = _INCLUDE.sub("", body).strip().rstrip(";")
+    main = _REQUIRES.sub("", _INCLUDE.sub("", body)).strip().rstrip(";")
     if not seen:
         return main
     ctes = []
     for dep in seen:
-        text = _INCLUDE.sub("", (_DIR / f"_{dep}.sql").read_text()).strip().rstrip(",")
+        text = _REQUIRES.sub("", _INCLUDE.sub("", (_DIR / f"_{dep}.sql").read_text())).strip().rstrip(",")
         ctes.append(text)
     if main.lower().startswith("with "):
         main = main[5:]
@@ -43,6 +43,34 @@ def statement(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + main
 
 
-def oracle_statements() -> dict[str, str]:
+_REQUIRES = re.compile(r"^--\s*requires:\s*(\S+)\s*$", re.M)
+
+
+def required_columns(name: str) -> set[str]:
+    """Extra columns a statement needs beyond the stored tables (``-- requires:``).
+
+    Row positions, for example, are not visible through a plain view; tests
+    expose them, plain views do not.
+    """
+    needed = set()
+    for text in [(_DIR / f"{name}.sql").read_text()] + [
+            (_DIR / f"_{dep}.sql").read_text() for dep in _deps(name)]:
+        needed |= set(_REQUIRES.findall(text))
+    return needed
+
+
+def _deps(name: str) -> list[str]:
+    seen: list[str] = []
+    for dep in _INCLUDE.findall((_DIR / f"{name}.sql").read_text()):
+        _fragment(dep, seen)
+    return seen
+
+
+def all_statements() -> dict[str, str]:
     """Every query that has a statement, by name."""
     return {p.stem: statement(p.stem) for p in sorted(_DIR.glob("[!_]*.sql"))}
+
+
+def oracle_statements() -> dict[str, str]:
+    """Statements that run over the stored tables alone."""
+    return {name: sql for name, sql in all_statements().items() if not required_columns(name)}

@@ -1,5 +1,6 @@
+-- requires: _pos
 fleet_lake AS (
-    SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS id, Canton AS canton, VehicleGroup AS vehicle_group,
+    SELECT CAST(row_number() OVER (ORDER BY _pos) - 1 AS BIGINT) AS id, Canton AS canton, VehicleGroup AS vehicle_group,
            FirstRegistration AS year_of_first_registration, Fuel AS fuel, Stock2021 AS count_2021
     FROM vehicle_fleet
 ),

@@ -79,9 +79,9 @@ def new_postal_pairs(postal_dim: DataFrame, plants: DataFrame) -> DataFrame:
 def extend_postal_codes(postal_dim: DataFrame, plants: DataFrame) -> DataFrame:
     """The dimension plus plant-only pairs, numbered from max id + 1."""
     new = new_postal_pairs(postal_dim, plants)
-    top = postal_dim.agg(F.max("id_postal_code").alias("m")).first()["m"] or 0
+    after = postal_dim.select(F.coalesce(F.max("id_postal_code"), F.lit(0)) + F.lit(1)).scalar()
     numbered = assign_ids(new, ["postal_code", "canton_abbreviation"], "id_postal_code",
-                          start=top + 1)
+                          start=after)
     return postal_dim.unionByName(
         numbered.select("id_postal_code", "postal_code", "canton_abbreviation"))
 

@@ -15,7 +15,9 @@ LAKE_TABLES = ["status_history", "status_snapshots", "evse_master", "station_fea
 def duckdb_rows(lake_dir: str, sql: str):
     con = duckdb.connect()
     for t in LAKE_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{lake_dir}/{t}.parquet')")
+        # row positions are exposed as _pos for statements that number stored rows
+        con.execute(f"CREATE VIEW {t} AS SELECT * EXCLUDE (file_row_number), file_row_number AS _pos "
+                    f"FROM read_parquet('{lake_dir}/{t}.parquet', file_row_number = true)")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()

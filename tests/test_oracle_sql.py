@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from chargewell import jobs
-from chargewell.plans.sql import oracle_statements
+from chargewell.plans.sql import all_statements
 from tests.compare import compare, duckdb_rows
 from tests.conftest import lake
 
-STATEMENTS = oracle_statements()
+STATEMENTS = all_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
