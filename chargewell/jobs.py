@@ -665,3 +665,40 @@ def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
 def _history_stream(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     from chargewell.streaming.occupancy import status_stream
     return status_stream(spark, lh.lake.root, "status_history.parquet")
+
+
+# ====================================================================== file ingest
+
+def ingest_site_workbooks(spark: SparkSession, workbook_folder: str, warehouse_root: str) -> DataFrame:
+    """Load the counting-site workbooks of a folder into the lake table (replaced
+    on rerun) with English column names; return the table read back."""
+    from chargewell.sources.binary import read_workbooks
+    store = Warehouse(spark, warehouse_root)
+    rows = wh.measuring_sites_lake(read_workbooks(spark, workbook_folder))
+    sinks.write_replace(rows, store.path(TABLES["sites_lake"]))
+    return store.read(TABLES["sites_lake"]).select(*rows.columns)
+
+
+def ingest_plant_archives(spark: SparkSession, archive_folder: str, warehouse_root: str) -> DataFrame:
+    """Load the zipped plant register GeoPackages of a folder into the lake table
+    (replaced on rerun) and check the row count read back after the load."""
+    from chargewell.sources.binary import read_geopackage_archives
+    store = Warehouse(spark, warehouse_root)
+    rows = wh.power_plants_lake(read_geopackage_archives(spark, archive_folder))
+    path = store.path(TABLES["plants_lake"])
+    sinks.write_replace(rows, path)
+    back = store.read(TABLES["plants_lake"]).select(*rows.columns)
+    loaded, expected = back.count(), rows.count()
+    if loaded != expected:
+        raise RuntimeError(f"plant register load wrote {loaded} rows, expected {expected}")
+    return back
+
+
+def ingest_measuring_sites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The counting sites of a lake table, with English column names."""
+    return wh.measuring_sites_lake(_lakehouse(spark, lake_dir).sites)
+
+
+def ingest_power_plants(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The plant register of a lake table with decoded categories and start year."""
+    return _lakehouse(spark, lake_dir).plants_lake
