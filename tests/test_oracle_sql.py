@@ -12,9 +12,10 @@ from tests.conftest import lake
 STATEMENTS = all_statements()
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_query_matches_sql(spark, name):
-    lake_dir = lake("sf0.01")
+def test_query_matches_sql(spark, name, scale):
+    lake_dir = lake(scale)
     df = getattr(jobs, name)(spark, lake_dir)
     cols, expected = duckdb_rows(lake_dir, STATEMENTS[name])
     assert df.columns == cols
