@@ -64,10 +64,11 @@ class Lakehouse:
         self.lake = Lake(spark, lake_dir)
         self.warehouse = Warehouse.for_lake(spark, lake_dir)
 
-    def _derived(self, name: str, tables: list[str], build) -> DataFrame:
+    def _derived(self, name: str, tables: list[str], build,
+                 partition_by: list[str] | None = None) -> DataFrame:
         """A derived table written once per version of the named lake tables."""
-        built = self.warehouse.derived(name, [self.lake.path(t) for t in tables], build)
-        return built
+        return self.warehouse.derived(name, [self.lake.path(t) for t in tables], build,
+                                      partition_by=partition_by)
 
     # ------------------------------------------------------------ raw tables
     @cached_property
@@ -97,7 +98,12 @@ class Lakehouse:
     # ------------------------------------------------------------ occupancy
     @cached_property
     def samples(self) -> DataFrame:
-        return samples_ops.status_samples(self.history)
+        """Deduplicated, typed samples partitioned by UTC date, written once per
+        version of the status history."""
+        return self._derived("samples", ["status_history"],
+                             lambda: samples_ops.status_samples(self.history)
+                             .withColumn("date", utc_date(F.col("ts"))),
+                             partition_by=["date"])
 
     @cached_property
     def daily_activity(self) -> DataFrame:
@@ -324,7 +330,7 @@ def upsert_occupancy_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     build_occupancy_day(spark, lake_dir)
     new_rows = feeds.flatten_status_snapshots(lh.snapshot_pages)
     return merge_snapshot_days(spark, lh.warehouse, TABLES["day"], DAY_SCHEMA,
-                               lh.history, new_rows, lh.power)
+                               lh.samples, new_rows, lh.power)
 
 
 # ====================================================================== views

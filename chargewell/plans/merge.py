@@ -3,9 +3,9 @@
 Only the dates the new samples can change are recomputed and rewritten:
 
 * the earliest new date ``d0`` bounds the work.  Samples on or after ``d0``
-  are read with a pushed-down filter on the poll stamp; for earlier history
-  only each EVSE's last sample is kept (a partial aggregate), because it
-  decides whether the first later sample is an arrival;
+  are read from their date partitions; for earlier dates only each EVSE's
+  last sample is kept (a partial aggregate), because it decides whether the
+  first later sample is an arrival;
 * days from ``d0`` on are recomputed from those rows, compared with the
   fact, and the dates that have new samples or changed rows are written to a
   staging folder and then swapped in with a dynamic partition overwrite.
@@ -20,21 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargewell.functions.time import date_stamp, utc_date
+from chargewell.functions.time import utc_date
 from chargewell.lake import Warehouse
 from chargewell.operators.samples import day_summaries, status_samples
 from chargewell.plans.occupancy import DAY_COLUMNS, occupancy_day
 from chargewell.sources import sinks
 
 
-def recompute_days_from(history: DataFrame, new_rows: DataFrame, power: DataFrame,
+def recompute_days_from(samples: DataFrame, new_rows: DataFrame, power: DataFrame,
                         first_day) -> DataFrame:
-    """Daily fact rows for dates >= first_day over history plus new rows."""
-    stamp = date_stamp(F.lit(first_day))
-    recent = status_samples(history.where(F.col("datetime") >= stamp)
-                            .select("EvseID", "EVSEStatus", "datetime")
-                            .unionByName(new_rows.select("EvseID", "EVSEStatus", "datetime")))
-    earlier = (status_samples(history.where(F.col("datetime") < stamp))
+    """Daily fact rows for dates >= first_day over the samples plus new rows.
+
+    ``samples`` is the deduplicated sample table partitioned by ``date``, so
+    both filters on ``date`` prune partitions.
+    """
+    recent = (samples.where(F.col("date") >= F.lit(first_day)).select("evse_id", "ts", "occupied")
+              .unionByName(status_samples(new_rows))
+              .groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied")))
+    earlier = (samples.where(F.col("date") < F.lit(first_day))
                .groupBy("evse_id").agg(F.max(F.struct("ts", "occupied")).alias("last"))
                .select("evse_id", "last.ts", "last.occupied"))
     days = day_summaries(recent.unionByName(earlier))
@@ -45,14 +48,18 @@ def recompute_days_from(history: DataFrame, new_rows: DataFrame, power: DataFram
 
 
 def merge_snapshot_days(spark: SparkSession, warehouse: Warehouse, table: str, schema: StructType,
-                        history: DataFrame, new_rows: DataFrame, power: DataFrame) -> DataFrame:
-    """Merge ``new_rows`` (status-history columns) into the fact ``table``."""
+                        samples: DataFrame, new_rows: DataFrame, power: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` (status-history columns) into the fact ``table``.
+
+    ``samples`` holds the existing deduplicated samples (evse_id, ts,
+    occupied, date), partitioned by date.
+    """
     path = warehouse.path(table)
     new_samples = status_samples(new_rows)
     first_day = new_samples.agg(F.min(utc_date(F.col("ts"))).alias("d")).first()["d"]
     if first_day is None:
         return warehouse.read(table, schema).select(*DAY_COLUMNS)
-    recomputed = recompute_days_from(history, new_rows, power, first_day)
+    recomputed = recompute_days_from(samples, new_rows, power, first_day)
     existing = warehouse.read(table, schema).where(F.col("date") >= F.lit(first_day))
     new_dates = new_samples.select(utc_date(F.col("ts")).alias("date")).distinct()
     r = recomputed.alias("r")
