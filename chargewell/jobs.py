@@ -101,8 +101,7 @@ class Lakehouse:
         """Deduplicated, typed samples partitioned by UTC date, written once per
         version of the status history."""
         return self._derived("samples", ["status_history"],
-                             lambda: samples_ops.status_samples(self.history)
-                             .withColumn("date", utc_date(F.col("ts"))),
+                             lambda: samples_ops.sample_table(self.history),
                              partition_by=["date"])
 
     @cached_property

@@ -25,6 +25,16 @@ from chargewell.functions.codes import OCCUPIED
 from chargewell.functions.time import poll_time, utc_date
 
 
+def _typed_rows(history: DataFrame) -> DataFrame:
+    """Complete status rows as (evse_id, ts, is_occupied)."""
+    return (history
+            .where(F.col("EvseID").isNotNull() & F.col("EVSEStatus").isNotNull()
+                   & F.col("datetime").isNotNull())
+            .select(F.col("EvseID").alias("evse_id"), poll_time(F.col("datetime")).alias("ts"),
+                    (F.col("EVSEStatus") == F.lit(OCCUPIED)).alias("is_occupied"))
+            .where(F.col("ts").isNotNull()))
+
+
 def status_samples(history: DataFrame) -> DataFrame:
     """Status rows -> one sample per (evse_id, ts) with an ``occupied`` flag.
 
@@ -32,17 +42,29 @@ def status_samples(history: DataFrame) -> DataFrame:
     (EVSE, time) with several statuses is occupied if any of them is exactly
     ``Occupied``.
     """
-    ts = poll_time(F.col("datetime"))
-    return (history
-            .where(F.col("EvseID").isNotNull() & F.col("EVSEStatus").isNotNull()
-                   & F.col("datetime").isNotNull())
-            .select(F.col("EvseID").alias("evse_id"), ts.alias("ts"),
-                    (F.col("EVSEStatus") == F.lit(OCCUPIED)).alias("is_occupied"))
-            .where(F.col("ts").isNotNull())
+    return (_typed_rows(history)
             .groupBy("evse_id", "ts")
             .agg(F.bool_or("is_occupied").alias("occupied")))
 
 
+def sample_table(history: DataFrame) -> DataFrame:
+    """``status_samples`` with its UTC ``date``, laid out for a write
+    partitioned by date.
+
+    After copies are merged (partially before the shuffle), the samples are
+    range partitioned on (date, evse_id): each task then holds one or two
+    dates, so the write makes about one file per task instead of one per
+    task and date, and a date too large for one task is split between tasks
+    by EVSE.  The range bounds are sampled from the merged rows, not the raw
+    input.  Files are sorted by EVSE and time, which keeps their EVSE
+    statistics narrow.
+    """
+    return (status_samples(history)
+            .withColumn("date", utc_date(F.col("ts")))
+            .repartitionByRange("date", "evse_id")
+            .sortWithinPartitions("date", "evse_id", "ts"))
+
+
 def _marked_samples(samples: DataFrame) -> DataFrame:
     """Samples with their UTC date and the previous sample's status that day."""
     within_day = Window.partitionBy("evse_id", "date").orderBy("ts")

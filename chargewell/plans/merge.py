@@ -27,15 +27,16 @@ from chargewell.plans.occupancy import DAY_COLUMNS, occupancy_day
 from chargewell.sources import sinks
 
 
-def recompute_days_from(samples: DataFrame, new_rows: DataFrame, power: DataFrame,
+def recompute_days_from(samples: DataFrame, new_samples: DataFrame, power: DataFrame,
                         first_day) -> DataFrame:
-    """Daily fact rows for dates >= first_day over the samples plus new rows.
+    """Daily fact rows for dates >= first_day over the samples plus new samples.
 
     ``samples`` is the deduplicated sample table partitioned by ``date``, so
-    both filters on ``date`` prune partitions.
+    both filters on ``date`` prune partitions; ``new_samples`` has the same
+    columns (evse_id, ts, occupied).
     """
     recent = (samples.where(F.col("date") >= F.lit(first_day)).select("evse_id", "ts", "occupied")
-              .unionByName(status_samples(new_rows))
+              .unionByName(new_samples.select("evse_id", "ts", "occupied"))
               .groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied")))
     earlier = (samples.where(F.col("date") < F.lit(first_day))
                .groupBy("evse_id").agg(F.max(F.struct("ts", "occupied")).alias("last"))
@@ -47,21 +48,8 @@ def recompute_days_from(samples: DataFrame, new_rows: DataFrame, power: DataFram
     return occupancy_day(daily, power)
 
 
-def merge_snapshot_days(spark: SparkSession, warehouse: Warehouse, table: str, schema: StructType,
-                        samples: DataFrame, new_rows: DataFrame, power: DataFrame) -> DataFrame:
-    """Merge ``new_rows`` (status-history columns) into the fact ``table``.
-
-    ``samples`` holds the existing deduplicated samples (evse_id, ts,
-    occupied, date), partitioned by date.
-    """
-    path = warehouse.path(table)
-    new_samples = status_samples(new_rows)
-    first_day = new_samples.agg(F.min(utc_date(F.col("ts"))).alias("d")).first()["d"]
-    if first_day is None:
-        return warehouse.read(table, schema).select(*DAY_COLUMNS)
-    recomputed = recompute_days_from(samples, new_rows, power, first_day)
-    existing = warehouse.read(table, schema).where(F.col("date") >= F.lit(first_day))
-    new_dates = new_samples.select(utc_date(F.col("ts")).alias("date")).distinct()
+def _touched_dates(recomputed: DataFrame, existing: DataFrame, new_dates: DataFrame) -> DataFrame:
+    """Dates with new samples or with a row that differs from the fact."""
     r = recomputed.alias("r")
     e = existing.alias("e")
     changed = (r.join(e, ["evse_id", "date"], "full_outer")
@@ -69,11 +57,32 @@ def merge_snapshot_days(spark: SparkSession, warehouse: Warehouse, table: str, s
                         & F.col("r.day_occupancy").eqNullSafe(F.col("e.day_occupancy"))
                         & F.col("r.day_kwh").eqNullSafe(F.col("e.day_kwh"))))
                .select("date").distinct())
-    touched = new_dates.unionByName(changed).distinct()
-    rows = recomputed.join(F.broadcast(touched), "date", "left_semi").select(*DAY_COLUMNS)
-    staging = sinks.staging_path(warehouse.root, table)
-    sinks.write_replace(rows, staging, partition_by=["date"])
-    staged = spark.read.schema(schema).parquet(staging)
-    sinks.write_partitions(staged.select(*DAY_COLUMNS), path, partition_by=["date"])
-    sinks.remove_own_path(spark, staging)
+    return new_dates.unionByName(changed).distinct()
+
+
+def merge_snapshot_days(spark: SparkSession, warehouse: Warehouse, table: str, schema: StructType,
+                        samples: DataFrame, new_rows: DataFrame, power: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` (status-history columns) into the fact ``table``.
+
+    ``samples`` holds the existing deduplicated samples (evse_id, ts,
+    occupied, date), partitioned by date.  The new samples and the
+    recomputed days are each written once to staging folders, so neither is
+    computed twice; the touched dates are then swapped into the fact.
+    """
+    path = warehouse.path(table)
+    new_path = sinks.staging_path(warehouse.root, f"{table}-new-samples")
+    days_path = sinks.staging_path(warehouse.root, table)
+    sinks.write_replace(status_samples(new_rows).withColumn("date", utc_date(F.col("ts"))), new_path)
+    new_samples = spark.read.parquet(new_path)
+    first_day = new_samples.agg(F.min("date").alias("d")).first()["d"]
+    if first_day is not None:
+        sinks.write_replace(recompute_days_from(samples, new_samples, power, first_day),
+                            days_path, partition_by=["date"])
+        staged = spark.read.schema(schema).parquet(days_path).select(*DAY_COLUMNS)
+        existing = warehouse.read(table, schema).where(F.col("date") >= F.lit(first_day))
+        touched = _touched_dates(staged, existing, new_samples.select("date").distinct())
+        rows = staged.join(F.broadcast(touched), "date", "left_semi").select(*DAY_COLUMNS)
+        sinks.write_partitions(rows, path, partition_by=["date"])
+        sinks.remove_own_path(spark, days_path)
+    sinks.remove_own_path(spark, new_path)
     return warehouse.read(table, schema).select(*DAY_COLUMNS)
