@@ -342,6 +342,12 @@ def sum_charging_stations_occupancy(spark: SparkSession, lake_dir: str) -> DataF
     return _lakehouse(spark, lake_dir).station_usage
 
 
+def station_occupancy_rate(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per charging station and day, the share of samples that found it occupied."""
+    lh = _lakehouse(spark, lake_dir)
+    return views.station_occupancy_rate(samples_ops.day_sample_counts(lh.samples), lh.evse)
+
+
 def daily_sum_charging_stations_occupancy(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _lakehouse(spark, lake_dir).station_day_usage
 
@@ -511,6 +517,16 @@ def check_warehouse_contracts(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # ====================================================================== checks
 
+def check_flapping_evses(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Charge point days whose status flips at nearly every poll (faulty sensors)."""
+    return quality.flapping_evses(_lakehouse(spark, lake_dir).samples)
+
+
+def check_poll_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Outages of the status feed: polls missing between consecutive polls."""
+    return quality.poll_gaps(_lakehouse(spark, lake_dir).samples)
+
+
 def check_occupancy_outliers(spark: SparkSession, lake_dir: str) -> DataFrame:
     return quality.occupancy_outliers(_lakehouse(spark, lake_dir).day)
 

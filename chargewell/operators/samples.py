@@ -123,3 +123,50 @@ def arrivals(samples: DataFrame) -> DataFrame:
     opening = (day_summaries(samples).where(F.col("opens_arrival"))
                .select("evse_id", F.col("first_ts").alias("arrival_time")))
     return inner.unionByName(opening)
+
+
+def day_sample_counts(samples: DataFrame) -> DataFrame:
+    """All and occupied samples per EVSE and UTC day (every day with a sample).
+
+    A plain grouped count, so it is combined map-side before the shuffle.
+    Columns: evse_id, date, samples, occupied_samples.
+    """
+    return (samples
+            .groupBy("evse_id", utc_date(F.col("ts")).alias("date"))
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 F.count_if("occupied").alias("occupied_samples")))
+
+
+def day_flips(samples: DataFrame) -> DataFrame:
+    """Samples and status flips per EVSE and UTC day.
+
+    A flip is a sample whose occupied flag differs from the previous sample of
+    the same EVSE on the same day, so a day of ``n`` samples has at most
+    ``n - 1`` flips.  Columns: evse_id, date, samples, flips.
+    """
+    marked = _marked_samples(samples)
+    return (marked.groupBy("evse_id", "date")
+            .agg(F.count(F.lit(1)).alias("samples"),
+                 F.count_if(F.col("occupied") != F.col("prev_occupied")).alias("flips")))
+
+
+def poll_pairs(samples: DataFrame) -> DataFrame:
+    """Consecutive poll times over the whole history: (prev_ts, ts, gap_seconds).
+
+    A poll is a distinct sample time.  Polls are ordered within UTC days, so
+    no task holds more than one day of polls; each day's first poll is then
+    paired with the previous day's last poll on the per-day rows (one row per
+    day, ordered in a single small window).
+    """
+    polls = samples.select("ts", utc_date(F.col("ts")).alias("date")).distinct()
+    within_day = (polls
+                  .withColumn("prev_ts", F.lag("ts").over(Window.partitionBy("date").orderBy("ts")))
+                  .where(F.col("prev_ts").isNotNull())
+                  .select("prev_ts", "ts"))
+    days = polls.groupBy("date").agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    across_days = (days
+                   .withColumn("prev_ts", F.lag("last_ts").over(Window.orderBy("date")))
+                   .where(F.col("prev_ts").isNotNull())
+                   .select("prev_ts", F.col("first_ts").alias("ts")))
+    return (within_day.unionByName(across_days)
+            .withColumn("gap_seconds", F.unix_seconds("ts") - F.unix_seconds("prev_ts")))

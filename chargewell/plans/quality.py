@@ -12,6 +12,7 @@ from chargewell.functions.codes import (NON_PRODUCING_SUB_CATEGORIES, OCCUPIED,
                                         RENEWABLE_SUB_CATEGORIES)
 from chargewell.functions.numeric import parse_integer
 from chargewell.functions.time import poll_time
+from chargewell.operators.samples import day_flips, poll_pairs
 from chargewell.sources.feeds import evse_master_records
 
 
@@ -138,3 +139,60 @@ def first_status_samples(history: DataFrame, n: int = 100) -> DataFrame:
     return (top.withColumn("position", F.row_number().over(order).cast("int"))
             .select("position", "evse_id", "sample_time", "status")
             .orderBy("position"))
+
+
+def flapping_evses(samples: DataFrame, min_samples: int = 6,
+                   min_flip_share: float = 0.8) -> DataFrame:
+    """Days on which a charge point's status flips at nearly every poll.
+
+    A working charge point stays occupied for a session and then free; a
+    faulty sensor alternates between Occupied and free from one poll to the
+    next, which would count an arrival at every other poll.  A day is
+    reported when it has at least ``min_samples`` samples and its flips are
+    at least ``min_flip_share`` of its consecutive sample pairs.
+
+    Columns: evse_id, date, samples, flips, flip_share.
+    """
+    pairs = F.col("samples") - F.lit(1)
+    return (day_flips(samples)
+            .where((F.col("samples") >= F.lit(min_samples))
+                   & (F.col("flips") >= F.lit(min_flip_share) * pairs))
+            .select("evse_id", "date", "samples", "flips",
+                    (F.col("flips") / pairs).alias("flip_share"))
+            .orderBy("date", "evse_id"))
+
+
+def poll_gaps(samples: DataFrame, tolerance: float = 1.5) -> DataFrame:
+    """Outages: consecutive polls further apart than the usual poll spacing.
+
+    The usual spacing is the most common distance between consecutive polls,
+    in whole minutes (the smaller one on a tie).  A pair of polls more than
+    ``tolerance`` times that apart is a gap; ``missing_polls`` is how many
+    polls of the usual spacing fit into it.  Daily counts can be read against
+    these gaps: a day with missing polls has fewer samples to count.
+
+    Columns: gap_start, gap_end, gap_minutes, poll_interval_minutes,
+    missing_polls.
+    """
+    pairs = poll_pairs(samples)
+    minutes = F.greatest(F.round(F.col("gap_seconds") / F.lit(60.0)).cast("bigint"), F.lit(1))
+    usual = (pairs.groupBy(minutes.alias("minutes")).count()
+             .agg(F.max(F.struct(F.col("count"), -F.col("minutes"))).alias("top"))
+             .first()["top"])
+    columns = ["gap_start", "gap_end", "gap_minutes", "poll_interval_minutes", "missing_polls"]
+    if usual is None:
+        return (pairs.where(F.lit(False))
+                .select(F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
+                        (F.col("gap_seconds") / F.lit(60.0)).alias("gap_minutes"),
+                        F.lit(None).cast("bigint").alias("poll_interval_minutes"),
+                        F.lit(None).cast("bigint").alias("missing_polls")))
+    interval = -usual[1]
+    spacing = F.lit(interval * 60.0)
+    return (pairs.where(F.col("gap_seconds") > F.lit(tolerance) * spacing)
+            .select(F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
+                    (F.col("gap_seconds") / F.lit(60.0)).alias("gap_minutes"),
+                    F.lit(interval).cast("bigint").alias("poll_interval_minutes"),
+                    (F.round(F.col("gap_seconds") / spacing).cast("bigint") - F.lit(1))
+                    .alias("missing_polls"))
+            .select(*columns)
+            .orderBy("gap_start"))

@@ -113,3 +113,26 @@ def region_sum_charging_stations_occupancy(day: DataFrame, evse_canton: DataFram
                       "canton_abbreviation", "left"))
     measures = _usage_measures(["region_name"], per_evse)
     return measures.orderBy(F.desc_nulls_first("sum_kwh"), F.asc_nulls_first("region_name"))
+
+
+def station_occupancy_rate(day_counts: DataFrame, evse: DataFrame) -> DataFrame:
+    """Share of a charging station's samples that found a charge point occupied,
+    per station and UTC day.
+
+    ``day_counts`` holds all and occupied samples per EVSE and day; they are
+    summed over the station's EVSEs, so a station with more charge points
+    weighs each of them equally.  EVSEs missing from the dimension form one
+    NULL station.
+
+    Columns: charging_station_id, date, samples, occupied_samples,
+    occupancy_rate.
+    """
+    sums = (day_counts.join(_station_of(evse), "evse_id", "left")
+            .groupBy("charging_station_id", "date")
+            .agg(F.sum("samples").alias("samples"),
+                 F.sum("occupied_samples").alias("occupied_samples")))
+    return (sums.select("charging_station_id", "date",
+                        F.col("samples").cast("bigint").alias("samples"),
+                        F.col("occupied_samples").cast("bigint").alias("occupied_samples"),
+                        ratio(F.col("occupied_samples"), F.col("samples")).alias("occupancy_rate"))
+            .orderBy(F.asc_nulls_first("charging_station_id"), "date"))
