@@ -98,11 +98,14 @@ class Lakehouse:
     # ------------------------------------------------------------ occupancy
     @cached_property
     def samples(self) -> DataFrame:
-        """Deduplicated, typed samples partitioned by UTC date, written once per
-        version of the status history."""
-        return self._derived("samples", ["status_history"],
-                             lambda: samples_ops.sample_table(self.history),
-                             partition_by=["date"])
+        """Deduplicated, typed samples partitioned by UTC date.
+
+        Kept in step with the status history: only history files not yet
+        folded in are read, and only the dates they touch are rewritten.
+        """
+        return self.warehouse.appended("samples", self.lake.path("status_history"),
+                                       samples_ops.sample_table, samples_ops.merge_sample_tables,
+                                       partition_by="date")
 
     @cached_property
     def daily_activity(self) -> DataFrame:

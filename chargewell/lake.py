@@ -14,8 +14,11 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargewell.sources import sinks
+
 WAREHOUSE_CONF = "chargewell.warehouse.dir"
 
 
@@ -90,6 +93,66 @@ class Warehouse:
         return reader.parquet(target)
 
 
+    def appended(self, name: str, source: str, build: Callable[[DataFrame], DataFrame],
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str) -> DataFrame:
+        """A table derived row-wise from an append-only source folder, kept in
+        step with it by folding in only the source files it has not seen.
+
+        A manifest lists the source files already folded in (path, size,
+        modification time).  On each call the source listing is compared
+        with it in Spark:
+
+        * no new files: the table is read as it is;
+        * new files only: ``build`` turns their rows into table rows, the
+          ``partition_by`` partitions those rows fall in are read back, and
+          ``merge(existing, new)`` recombines them; the result is staged and
+          swapped in with a dynamic partition overwrite, then the new files
+          are appended to the manifest.  Untouched partitions are not read;
+        * a folded file changed or vanished (or there is no table yet): the
+          table is rebuilt from the whole source.
+
+        ``merge`` must be idempotent (folding the same rows twice gives the
+        same table), so a run stopped between the overwrite and the manifest
+        append is repaired by the next run.
+        """
+        data, manifest = self.path(f"_tables/{name}/data"), self.path(f"_tables/{name}/manifest")
+        fs = _hadoop(self.spark)
+        listing = self.spark.createDataFrame(
+            [f for f in fs.files(source) if _is_data_file(f[0])] or [],
+            "path string, size bigint, mtime bigint")
+        source_rows = self.spark.read.parquet(source)
+        if fs.exists(data) and fs.exists(manifest):
+            folded = self.spark.read.parquet(manifest)
+            if folded.join(listing, ["path", "size", "mtime"], "left_anti").isEmpty():
+                new_files = listing.join(folded, ["path", "size", "mtime"], "left_anti")
+                paths = [r.path for r in new_files.select("path").collect()]
+                if not paths:
+                    return self.spark.read.parquet(data)
+                new_rows = build(self.spark.read.schema(source_rows.schema).parquet(*paths))
+                staged_new = sinks.staging_path(self.root, f"{name}-new")
+                sinks.write_replace(new_rows, staged_new)
+                new_rows = self.spark.read.parquet(staged_new)
+                touched = [r[0] for r in new_rows.select(partition_by).distinct().collect()]
+                existing = (self.spark.read.parquet(data)
+                            .where(F.col(partition_by).isin(touched)))
+                staged = sinks.staging_path(self.root, name)
+                sinks.write_replace(merge(existing, new_rows), staged, [partition_by])
+                sinks.write_partitions(self.spark.read.parquet(staged), data, [partition_by])
+                sinks.write_append(new_files, manifest)
+                sinks.remove_own_path(self.spark, staged)
+                sinks.remove_own_path(self.spark, staged_new)
+                return self.spark.read.parquet(data)
+        sinks.write_replace(build(source_rows), data, [partition_by])
+        sinks.write_replace(listing.coalesce(1), manifest)
+        return self.spark.read.parquet(data)
+
+
+def _is_data_file(path: str) -> bool:
+    """Whether a listed file holds table rows (not a marker or checksum)."""
+    base = path.rstrip("/").rsplit("/", 1)[-1]
+    return not (base.startswith("_") or base.startswith(".") or base.endswith(".crc"))
+
+
 class _HadoopPaths:
     """Existence checks, listings and renames through the session's Hadoop FileSystem."""
 

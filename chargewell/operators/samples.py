@@ -47,24 +47,40 @@ def status_samples(history: DataFrame) -> DataFrame:
             .agg(F.bool_or("is_occupied").alias("occupied")))
 
 
-def sample_table(history: DataFrame) -> DataFrame:
-    """``status_samples`` with its UTC ``date``, laid out for a write
-    partitioned by date.
-
-    After copies are merged (partially before the shuffle), the samples are
-    range partitioned on (date, evse_id): each task then holds one or two
-    dates, so the write makes about one file per task instead of one per
-    task and date, and a date too large for one task is split between tasks
-    by EVSE.  The range bounds are sampled from the merged rows, not the raw
-    input.  Files are sorted by EVSE and time, which keeps their EVSE
-    statistics narrow.
+def sample_layout(samples: DataFrame) -> DataFrame:
+    """Samples (evse_id, ts, occupied) with their UTC ``date``, laid out for a
+    write partitioned by date.
+
+    Range partitioning on (date, evse_id) gives each task one or two dates,
+    so the write makes about one file per task instead of one per task and
+    date, and a date too large for one task is split between tasks by EVSE.
+    Files are sorted by EVSE and time, which keeps their EVSE statistics
+    narrow.
     """
-    return (status_samples(history)
+    return (samples
             .withColumn("date", utc_date(F.col("ts")))
             .repartitionByRange("date", "evse_id")
             .sortWithinPartitions("date", "evse_id", "ts"))
 
 
+def sample_table(history: DataFrame) -> DataFrame:
+    """``status_samples`` laid out by ``sample_layout``.
+
+    Copies are merged (partially before the shuffle) before the range
+    layout, so its bounds are sampled from the merged rows, not the raw input.
+    """
+    return sample_layout(status_samples(history))
+
+
+def merge_sample_tables(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Fold new samples into existing ones; a (EVSE, time) in both counts once
+    and is occupied if either says so.  Folding the same rows twice changes
+    nothing."""
+    both = (existing.select("evse_id", "ts", "occupied")
+            .unionByName(new.select("evse_id", "ts", "occupied")))
+    return sample_layout(both.groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied")))
+
+
 def _marked_samples(samples: DataFrame) -> DataFrame:
     """Samples with their UTC date and the previous sample's status that day."""
     within_day = Window.partitionBy("evse_id", "date").orderBy("ts")
