@@ -107,11 +107,20 @@ class Lakehouse:
                                        samples_ops.sample_table, samples_ops.merge_sample_tables,
                                        partition_by="date")
 
+    @cached_property
+    def day_pieces(self) -> DataFrame:
+        """Per EVSE and day pieces of the daily activity, partitioned by date;
+        only dates whose samples changed are recomputed."""
+        self.samples  # brings the sample table up to date before it is listed
+        return self.warehouse.partitionwise("day_pieces", self.warehouse.tracked_path("samples"),
+                                            "date", samples_ops.day_pieces)
+
     @cached_property
     def daily_activity(self) -> DataFrame:
-        """Daily activity, written once per version of the status history."""
-        return self._derived("daily_activity", ["status_history"],
-                             lambda: samples_ops.daily_activity(self.samples))
+        """Daily activity, written once per version of the day pieces."""
+        pieces = self.day_pieces
+        return self.warehouse.derived("daily_activity", [self.warehouse.tracked_path("day_pieces")],
+                                      lambda: samples_ops.daily_activity_of_pieces(pieces))
 
     @cached_property
     def evse_lake(self) -> DataFrame:

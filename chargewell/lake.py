@@ -93,6 +93,10 @@ class Warehouse:
         return reader.parquet(target)
 
 
+    def tracked_path(self, name: str) -> str:
+        """Data folder of a table kept by ``appended`` or ``partitionwise``."""
+        return self.path(f"_tables/{name}/data")
+
     def appended(self, name: str, source: str, build: Callable[[DataFrame], DataFrame],
                  merge: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str) -> DataFrame:
         """A table derived row-wise from an append-only source folder, kept in
@@ -115,7 +119,7 @@ class Warehouse:
         same table), so a run stopped between the overwrite and the manifest
         append is repaired by the next run.
         """
-        data, manifest = self.path(f"_tables/{name}/data"), self.path(f"_tables/{name}/manifest")
+        data, manifest = self.tracked_path(name), self.path(f"_tables/{name}/manifest")
         fs = _hadoop(self.spark)
         listing = self.spark.createDataFrame(
             [f for f in fs.files(source) if _is_data_file(f[0])] or [],
@@ -147,6 +151,58 @@ class Warehouse:
         return self.spark.read.parquet(data)
 
 
+    def partitionwise(self, name: str, source: str, partition_by: str,
+                      build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table whose ``partition_by`` partitions each derive from the same
+        partition of the partitioned ``source`` table alone.
+
+        A manifest keeps a digest of each source partition's files.  Only
+        partitions that are new or whose files changed are rebuilt (their
+        source partitions are read, ``build`` runs over them and the result
+        replaces those partitions with a dynamic overwrite); if a source
+        partition vanished, the whole table is rebuilt.  ``build`` must keep
+        rows in the partition they came from.
+        """
+        data, manifest = self.tracked_path(name), self.path(f"_tables/{name}/manifest")
+        fs = _hadoop(self.spark)
+        files: dict[str, list] = {}
+        for f in fs.files(source):
+            value = _partition_value(f[0], partition_by)
+            if value is not None and _is_data_file(f[0]):
+                files.setdefault(value, []).append(f)
+        digests = [(v, hashlib.sha1(repr(sorted(fl)).encode("utf-8")).hexdigest())
+                   for v, fl in sorted(files.items())]
+        current = self.spark.createDataFrame(digests or [], "part string, digest string")
+        source_rows = self.spark.read.parquet(source)
+        if fs.exists(data) and fs.exists(manifest):
+            stored = self.spark.read.parquet(manifest)
+            if stored.join(current, "part", "left_anti").isEmpty():
+                changed = [r.part for r in current.join(stored, ["part", "digest"], "left_anti")
+                           .select("part").collect()]
+                if not changed:
+                    return self.spark.read.parquet(data)
+                part_type = source_rows.schema[partition_by].dataType
+                wanted = source_rows.where(
+                    F.col(partition_by).isin([F.lit(v).cast(part_type) for v in changed]))
+                staged = sinks.staging_path(self.root, name)
+                sinks.write_replace(build(wanted), staged, [partition_by])
+                sinks.write_partitions(self.spark.read.parquet(staged), data, [partition_by])
+                sinks.write_replace(current.coalesce(1), manifest)
+                sinks.remove_own_path(self.spark, staged)
+                return self.spark.read.parquet(data)
+        sinks.write_replace(build(source_rows), data, [partition_by])
+        sinks.write_replace(current.coalesce(1), manifest)
+        return self.spark.read.parquet(data)
+
+
+def _partition_value(path: str, column: str) -> str | None:
+    """The ``column=value`` folder a data file lies in, as text."""
+    for part in path.split("/")[:-1]:
+        if part.startswith(column + "="):
+            return part[len(column) + 1:]
+    return None
+
+
 def _is_data_file(path: str) -> bool:
     """Whether a listed file holds table rows (not a marker or checksum)."""
     base = path.rstrip("/").rsplit("/", 1)[-1]

@@ -9,11 +9,13 @@ Layout of the work, chosen so that no single task holds an unbounded group:
 1. ``status_samples`` drops incomplete rows and collapses repeated rows per
    (EVSE, poll time) with a map-side partial aggregate, so copies of a poll
    are merged before any shuffle.
-2. ``day_summaries`` orders samples within (EVSE, UTC day) partitions; a day
+2. ``day_pieces`` orders samples within (EVSE, UTC day) partitions; a day
    of one EVSE holds at most one row per poll.  Each day is reduced to counts,
-   its opening and closing status and its first instant.
-3. The carry-over between days is resolved on the per-day rows (one row per
-   EVSE and day, a tiny fraction of the samples), ordering each EVSE's days.
+   its opening and closing status and its first instant, from that day's
+   samples alone, so a date's pieces can be recomputed on their own.
+3. ``link_days`` resolves the carry-over between days on the per-day rows
+   (one row per EVSE and day, a tiny fraction of the samples), ordering each
+   EVSE's days.
 """
 
 from __future__ import annotations
@@ -89,24 +91,35 @@ def _marked_samples(samples: DataFrame) -> DataFrame:
             .withColumn("prev_occupied", F.lag("occupied").over(within_day)))
 
 
-def day_summaries(samples: DataFrame) -> DataFrame:
-    """One row per EVSE and UTC day that has samples.
+def day_pieces(samples: DataFrame) -> DataFrame:
+    """One row per EVSE and UTC day, from that day's samples alone.
 
-    Columns: evse_id, date, day_occupancy (occupied samples), day_cars
-    (arrivals, carry-over from the previous sample day resolved), first_ts,
-    opens_arrival (whether the day's first sample is an arrival).
+    Columns: evse_id, date, day_occupancy (occupied samples), inner_arrivals
+    (arrivals after the day's first sample), opens_occupied,
+    closes_occupied, first_ts.  A day's row depends on no other day, so the
+    rows of a date can be recomputed from that date's samples.
     """
     marked = _marked_samples(samples)
-    days = (marked.groupBy("evse_id", "date")
+    return (marked.groupBy("evse_id", "date")
             .agg(F.count_if("occupied").alias("day_occupancy"),
                  F.count_if(F.col("occupied") & ~F.col("prev_occupied")).alias("inner_arrivals"),
                  F.bool_or(F.col("prev_occupied").isNull() & F.col("occupied")).alias("opens_occupied"),
                  F.max_by("occupied", "ts").alias("closes_occupied"),
                  F.min("ts").alias("first_ts")))
+
+
+def link_days(pieces: DataFrame) -> DataFrame:
+    """Resolve the carry-over between an EVSE's sample days on ``day_pieces`` rows.
+
+    A day's first sample is an arrival when it is occupied and the EVSE's
+    previous sample day closed unoccupied (or there is none).  Columns:
+    evse_id, date, day_occupancy, day_cars, first_ts, opens_arrival,
+    closes_occupied.
+    """
     by_evse = Window.partitionBy("evse_id").orderBy("date")
     prev_close = F.lag("closes_occupied").over(by_evse)
     opens_arrival = F.col("opens_occupied") & ~F.coalesce(prev_close, F.lit(False))
-    return (days
+    return (pieces
             .withColumn("opens_arrival", opens_arrival)
             .withColumn("day_cars", F.col("inner_arrivals")
                         + F.when(F.col("opens_arrival"), F.lit(1)).otherwise(F.lit(0)))
@@ -114,12 +127,27 @@ def day_summaries(samples: DataFrame) -> DataFrame:
                     "opens_arrival", "closes_occupied"))
 
 
+def day_summaries(samples: DataFrame) -> DataFrame:
+    """One row per EVSE and UTC day that has samples, carry-over resolved.
+
+    Columns: evse_id, date, day_occupancy (occupied samples), day_cars
+    (arrivals, carry-over from the previous sample day resolved), first_ts,
+    opens_arrival (whether the day's first sample is an arrival).
+    """
+    return link_days(day_pieces(samples))
+
+
 def daily_activity(samples: DataFrame) -> DataFrame:
     """Arrivals and occupied samples per EVSE and UTC day (days with >= 1 occupied).
 
     Columns: evse_id string, date date, day_cars bigint, day_occupancy bigint.
     """
-    return (day_summaries(samples)
+    return daily_activity_of_pieces(day_pieces(samples))
+
+
+def daily_activity_of_pieces(pieces: DataFrame) -> DataFrame:
+    """``daily_activity`` from stored ``day_pieces`` rows."""
+    return (link_days(pieces)
             .where(F.col("day_occupancy") >= 1)
             .select("evse_id", "date",
                     F.col("day_cars").cast("bigint").alias("day_cars"),

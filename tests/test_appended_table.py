@@ -65,3 +65,25 @@ def test_changed_source_is_rebuilt(spark, scratch_dir):
     # the history is replaced, not appended to: folded files vanished
     status_rows(spark, SECOND).coalesce(1).write.mode("overwrite").parquet(source)
     assert _rows(table()) == _rows(sample_table(status_rows(spark, SECOND)))
+
+
+def test_day_pieces_follow_changed_sample_dates(spark, scratch_dir):
+    from chargewell.operators.samples import daily_activity, daily_activity_of_pieces, day_pieces
+
+    source = f"{scratch_dir}/lake/status_history.parquet"
+    status_rows(spark, FIRST).coalesce(1).write.mode("append").parquet(source)
+    warehouse = Warehouse(spark, f"{scratch_dir}/wh")
+
+    def pieces():
+        warehouse.appended("samples", source, sample_table, merge_sample_tables, "date")
+        return warehouse.partitionwise("day_pieces", warehouse.tracked_path("samples"), "date",
+                                       day_pieces)
+
+    pieces().count()
+    data = warehouse.tracked_path("day_pieces")
+    untouched = _files(data, "2024-04-01")
+    status_rows(spark, SECOND).coalesce(1).write.mode("append").parquet(source)
+    got = sorted(tuple(r) for r in daily_activity_of_pieces(pieces()).collect())
+    want = sorted(tuple(r) for r in daily_activity(sample_table(status_rows(spark, FIRST + SECOND))).collect())
+    assert got == want
+    assert _files(data, "2024-04-01") == untouched
