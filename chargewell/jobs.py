@@ -112,8 +112,9 @@ class Lakehouse:
         """Per EVSE and day pieces of the daily activity, partitioned by date;
         only dates whose samples changed are recomputed."""
         self.samples  # brings the sample table up to date before it is listed
-        return self.warehouse.partitionwise("day_pieces", self.warehouse.tracked_path("samples"),
-                                            "date", samples_ops.day_pieces)
+        return self.warehouse.partitionwise(
+            "day_pieces", self.warehouse.tracked_path("samples"), "date",
+            lambda samples: samples_ops.date_layout(samples_ops.day_pieces(samples)))
 
     @cached_property
     def daily_activity(self) -> DataFrame:

@@ -93,6 +93,12 @@ class Warehouse:
         return reader.parquet(target)
 
 
+    def _state(self, name: str) -> str:
+        """A small file holding the digest of the source listing a tracked
+        table was last brought up to date with, so an unchanged source costs
+        one listing and no Spark job."""
+        return self.path(f"_tables/{name}/state")
+
     def tracked_path(self, name: str) -> str:
         """Data folder of a table kept by ``appended`` or ``partitionwise``."""
         return self.path(f"_tables/{name}/data")
@@ -121,9 +127,11 @@ class Warehouse:
         """
         data, manifest = self.tracked_path(name), self.path(f"_tables/{name}/manifest")
         fs = _hadoop(self.spark)
-        listing = self.spark.createDataFrame(
-            [f for f in fs.files(source) if _is_data_file(f[0])] or [],
-            "path string, size bigint, mtime bigint")
+        found = sorted(f for f in fs.files(source) if _is_data_file(f[0]))
+        version = hashlib.sha1(repr(found).encode("utf-8")).hexdigest()
+        if fs.read_text(self._state(name)) == version and fs.exists(data):
+            return self.spark.read.parquet(data)
+        listing = self.spark.createDataFrame(found or [], "path string, size bigint, mtime bigint")
         source_rows = self.spark.read.parquet(source)
         if fs.exists(data) and fs.exists(manifest):
             folded = self.spark.read.parquet(manifest)
@@ -131,6 +139,7 @@ class Warehouse:
                 new_files = listing.join(folded, ["path", "size", "mtime"], "left_anti")
                 paths = [r.path for r in new_files.select("path").collect()]
                 if not paths:
+                    fs.write_text(self._state(name), version)
                     return self.spark.read.parquet(data)
                 new_rows = build(self.spark.read.schema(source_rows.schema).parquet(*paths))
                 staged_new = sinks.staging_path(self.root, f"{name}-new")
@@ -145,9 +154,11 @@ class Warehouse:
                 sinks.write_append(new_files, manifest)
                 sinks.remove_own_path(self.spark, staged)
                 sinks.remove_own_path(self.spark, staged_new)
+                fs.write_text(self._state(name), version)
                 return self.spark.read.parquet(data)
         sinks.write_replace(build(source_rows), data, [partition_by])
         sinks.write_replace(listing.coalesce(1), manifest)
+        fs.write_text(self._state(name), version)
         return self.spark.read.parquet(data)
 
 
@@ -172,6 +183,9 @@ class Warehouse:
                 files.setdefault(value, []).append(f)
         digests = [(v, hashlib.sha1(repr(sorted(fl)).encode("utf-8")).hexdigest())
                    for v, fl in sorted(files.items())]
+        version = hashlib.sha1(repr(digests).encode("utf-8")).hexdigest()
+        if fs.read_text(self._state(name)) == version and fs.exists(data):
+            return self.spark.read.parquet(data)
         current = self.spark.createDataFrame(digests or [], "part string, digest string")
         source_rows = self.spark.read.parquet(source)
         if fs.exists(data) and fs.exists(manifest):
@@ -180,6 +194,7 @@ class Warehouse:
                 changed = [r.part for r in current.join(stored, ["part", "digest"], "left_anti")
                            .select("part").collect()]
                 if not changed:
+                    fs.write_text(self._state(name), version)
                     return self.spark.read.parquet(data)
                 part_type = source_rows.schema[partition_by].dataType
                 wanted = source_rows.where(
@@ -189,9 +204,11 @@ class Warehouse:
                 sinks.write_partitions(self.spark.read.parquet(staged), data, [partition_by])
                 sinks.write_replace(current.coalesce(1), manifest)
                 sinks.remove_own_path(self.spark, staged)
+                fs.write_text(self._state(name), version)
                 return self.spark.read.parquet(data)
         sinks.write_replace(build(source_rows), data, [partition_by])
         sinks.write_replace(current.coalesce(1), manifest)
+        fs.write_text(self._state(name), version)
         return self.spark.read.parquet(data)
 
 
@@ -224,6 +241,22 @@ class _HadoopPaths:
         p, fs = self._path(path)
         return bool(fs.exists(p))
 
+    def write_text(self, path: str, text: str) -> None:
+        p, fs = self._path(path)
+        out = fs.create(p, True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def read_text(self, path: str) -> str | None:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def rename(self, src: str, dst: str) -> bool:
         s, fs = self._path(src)
         d, _ = self._path(dst)

@@ -49,16 +49,21 @@ def status_samples(history: DataFrame) -> DataFrame:
             .agg(F.bool_or("is_occupied").alias("occupied")))
 
 
-def sample_layout(samples: DataFrame) -> DataFrame:
-    """Samples (evse_id, ts, occupied) with their UTC ``date``, laid out for a
-    write partitioned by date.
+def date_layout(rows: DataFrame) -> DataFrame:
+    """Rows with ``date`` and ``evse_id`` laid out for a write partitioned by date.
 
     Range partitioning on (date, evse_id) gives each task one or two dates,
     so the write makes about one file per task instead of one per task and
     date, and a date too large for one task is split between tasks by EVSE.
-    Files are sorted by EVSE and time, which keeps their EVSE statistics
-    narrow.
+    Files are sorted by EVSE, which keeps their EVSE statistics narrow.
     """
+    return (rows.repartitionByRange("date", "evse_id")
+            .sortWithinPartitions("date", "evse_id"))
+
+
+def sample_layout(samples: DataFrame) -> DataFrame:
+    """Samples (evse_id, ts, occupied) with their UTC ``date`` in ``date_layout``,
+    sorted by time within each EVSE."""
     return (samples
             .withColumn("date", utc_date(F.col("ts")))
             .repartitionByRange("date", "evse_id")
