@@ -301,7 +301,8 @@ def daily_activity(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def evse_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Every arrival: the moment a charge point turns Occupied."""
-    return samples_ops.arrivals(_lakehouse(spark, lake_dir).samples)
+    lh = _lakehouse(spark, lake_dir)
+    return samples_ops.arrivals(lh.samples, lh.day_pieces)
 
 
 def first_status_samples(spark: SparkSession, lake_dir: str) -> DataFrame:

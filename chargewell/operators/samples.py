@@ -159,17 +159,19 @@ def daily_activity_of_pieces(pieces: DataFrame) -> DataFrame:
                     F.col("day_occupancy").cast("bigint").alias("day_occupancy")))
 
 
-def arrivals(samples: DataFrame) -> DataFrame:
+def arrivals(samples: DataFrame, pieces: DataFrame | None = None) -> DataFrame:
     """Every arrival: columns evse_id, arrival_time.
 
     Arrivals inside a day come straight from the ordered samples; a day's
     first sample is an arrival when the previous sample day closed
-    unoccupied, which the per-day rows decide.
+    unoccupied, which the per-day rows decide.  ``pieces`` may give stored
+    ``day_pieces`` of the same samples, which saves computing them again.
     """
     marked = _marked_samples(samples)
     inner = (marked.where(F.col("occupied") & ~F.col("prev_occupied"))
              .select("evse_id", F.col("ts").alias("arrival_time")))
-    opening = (day_summaries(samples).where(F.col("opens_arrival"))
+    days = link_days(pieces if pieces is not None else day_pieces(samples))
+    opening = (days.where(F.col("opens_arrival"))
                .select("evse_id", F.col("first_ts").alias("arrival_time")))
     return inner.unionByName(opening)
 
