@@ -337,10 +337,20 @@ def export_occupancy_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def upsert_occupancy_days(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Merge landed snapshots into the daily fact, rewriting only touched dates."""
+    """Merge landed snapshots into the daily fact, rewriting only touched dates.
+
+    The fact is first built from the status history, but only when it is
+    missing or the history (its stored daily pieces) or the master feed
+    changed since it was last built here; otherwise the merge works on the
+    fact as it is, which gives the same table because the merge is
+    idempotent.
+    """
     from chargewell.plans.merge import merge_snapshot_days
     lh = _lakehouse(spark, lake_dir)
-    build_occupancy_day(spark, lake_dir)
+    lh.day_pieces
+    lh.warehouse.ensure(TABLES["day"], [lh.warehouse.tracked_path("day_pieces"),
+                                        lh.lake.path("evse_master")],
+                        lambda: build_occupancy_day(spark, lake_dir))
     new_rows = feeds.flatten_status_snapshots(lh.snapshot_pages)
     return merge_snapshot_days(spark, lh.warehouse, TABLES["day"], DAY_SCHEMA,
                                lh.samples, new_rows, lh.power)

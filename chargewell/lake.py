@@ -93,6 +93,18 @@ class Warehouse:
         return reader.parquet(target)
 
 
+    def ensure(self, name: str, inputs: list[str], write: Callable[[], object]) -> None:
+        """Run ``write`` (which writes the table ``name``) unless that table
+        exists and was last written here from the same version of ``inputs``
+        (a digest of their file listings)."""
+        fs = _hadoop(self.spark)
+        version = _files_digest(self.spark, inputs)
+        state = self.path(f"_state/{name}")
+        if fs.exists(self.path(name)) and fs.read_text(state) == version:
+            return
+        write()
+        fs.write_text(state, version)
+
     def _state(self, name: str) -> str:
         """A small file holding the digest of the source listing a tracked
         table was last brought up to date with, so an unchanged source costs
