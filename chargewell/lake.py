@@ -144,7 +144,6 @@ class Warehouse:
         if fs.read_text(self._state(name)) == version and fs.exists(data):
             return self.spark.read.parquet(data)
         listing = self.spark.createDataFrame(found or [], "path string, size bigint, mtime bigint")
-        source_rows = self.spark.read.parquet(source)
         if fs.exists(data) and fs.exists(manifest):
             folded = self.spark.read.parquet(manifest)
             if folded.join(listing, ["path", "size", "mtime"], "left_anti").isEmpty():
@@ -153,7 +152,7 @@ class Warehouse:
                 if not paths:
                     fs.write_text(self._state(name), version)
                     return self.spark.read.parquet(data)
-                new_rows = build(self.spark.read.schema(source_rows.schema).parquet(*paths))
+                new_rows = build(self.spark.read.parquet(*paths))
                 staged_new = sinks.staging_path(self.root, f"{name}-new")
                 sinks.write_replace(new_rows, staged_new)
                 new_rows = self.spark.read.parquet(staged_new)
@@ -168,7 +167,7 @@ class Warehouse:
                 sinks.remove_own_path(self.spark, staged_new)
                 fs.write_text(self._state(name), version)
                 return self.spark.read.parquet(data)
-        sinks.write_replace(build(source_rows), data, [partition_by])
+        sinks.write_replace(build(self.spark.read.parquet(source)), data, [partition_by])
         sinks.write_replace(listing.coalesce(1), manifest)
         fs.write_text(self._state(name), version)
         return self.spark.read.parquet(data)
