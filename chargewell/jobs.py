@@ -8,6 +8,7 @@ folder and return the rows read back from it.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,6 @@ DAY_SCHEMA = StructType([
     StructField("day_kwh", DoubleType()),
 ])
 
-DAILY_ACTIVITY_SCHEMA = StructType([
-    StructField("evse_id", StringType()),
-    StructField("date", DateType()),
-    StructField("day_cars", LongType()),
-    StructField("day_occupancy", LongType()),
-])
-
 TABLES = {
     "day": "charging_stations_occupancy_day",
     "period": "charging_stations_occupancy_period",
@@ -64,11 +58,9 @@ class Lakehouse:
         self.lake = Lake(spark, lake_dir)
         self.warehouse = Warehouse.for_lake(spark, lake_dir)
 
-    def _derived(self, name: str, tables: list[str], build,
-                 partition_by: list[str] | None = None) -> DataFrame:
+    def _derived(self, name: str, tables: list[str], build) -> DataFrame:
         """A derived table written once per version of the named lake tables."""
-        return self.warehouse.derived(name, [self.lake.path(t) for t in tables], build,
-                                      partition_by=partition_by)
+        return self.warehouse.derived(f"_derived/{name}", [self.lake.path(t) for t in tables], build)
 
     # ------------------------------------------------------------ raw tables
     @cached_property
@@ -111,16 +103,16 @@ class Lakehouse:
     def day_pieces(self) -> DataFrame:
         """Per EVSE and day pieces of the daily activity, partitioned by date;
         only dates whose samples changed are recomputed."""
-        self.samples  # brings the sample table up to date before it is listed
+        self.samples  # brings the sample table up to date
         return self.warehouse.partitionwise(
-            "day_pieces", self.warehouse.tracked_path("samples"), "date",
+            "day_pieces", "samples", "date",
             lambda samples: samples_ops.date_layout(samples_ops.day_pieces(samples)))
 
     @cached_property
     def daily_activity(self) -> DataFrame:
         """Daily activity, written once per version of the day pieces."""
         pieces = self.day_pieces
-        return self.warehouse.derived("daily_activity", [self.warehouse.tracked_path("day_pieces")],
+        return self.warehouse.derived("_derived/daily_activity", ["day_pieces"],
                                       lambda: samples_ops.daily_activity_of_pieces(pieces))
 
     @cached_property
@@ -277,15 +269,12 @@ class Lakehouse:
         }
 
     def publish(self, name: str, df: DataFrame, parents: dict[str, DataFrame] | None = None,
-                partition_by: list[str] | None = None, schema: StructType | None = None) -> DataFrame:
+                partition_by: str | None = None) -> DataFrame:
         """Check the table's contract (if it has one), replace it, read it back."""
-        path = self.warehouse.path(name)
         contract = wh.CONTRACTS.get(name)
         if contract is not None:
             enforce(df, contract, parents)
-        sinks.write_replace(df, path, partition_by)
-        back = self.warehouse.read(name, schema)
-        return back.select(*df.columns)
+        return self.warehouse.replace(name, df, partition_by)
 
 
 def _lakehouse(spark: SparkSession, lake_dir: str) -> Lakehouse:
@@ -313,7 +302,7 @@ def first_status_samples(spark: SparkSession, lake_dir: str) -> DataFrame:
 def build_occupancy_day(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Write the daily occupancy fact partitioned by date; return it read back."""
     lh = _lakehouse(spark, lake_dir)
-    return lh.publish(TABLES["day"], lh.day, partition_by=["date"], schema=DAY_SCHEMA)
+    return lh.publish(TABLES["day"], lh.day, partition_by="date")
 
 
 def build_occupancy_period(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -331,7 +320,7 @@ def occupancy_day_legacy_join(spark: SparkSession, lake_dir: str) -> DataFrame:
 def export_occupancy_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Export the daily fact as CSV with a header and return the rows read back."""
     lh = _lakehouse(spark, lake_dir)
-    path = lh.warehouse.path("exports/charging_stations_occupancy_day_csv")
+    path = lh.warehouse.path(f"exports/charging_stations_occupancy_day_csv/{uuid.uuid4().hex}")
     sinks.csv_export(lh.day, path)
     return sinks.csv_import(spark, path, DAY_SCHEMA)
 
@@ -339,21 +328,16 @@ def export_occupancy_csv(spark: SparkSession, lake_dir: str) -> DataFrame:
 def upsert_occupancy_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Merge landed snapshots into the daily fact, rewriting only touched dates.
 
-    The fact is first built from the status history, but only when it is
-    missing or the history (its stored daily pieces) or the master feed
-    changed since it was last built here; otherwise the merge works on the
-    fact as it is, which gives the same table because the merge is
-    idempotent.
+    The merge starts from the fact of the status history, which is built once per
+    version of the history and the master feed, so repeating it gives the same
+    table.
     """
     from chargewell.plans.merge import merge_snapshot_days
     lh = _lakehouse(spark, lake_dir)
     lh.day_pieces
-    lh.warehouse.ensure(TABLES["day"], [lh.warehouse.tracked_path("day_pieces"),
-                                        lh.lake.path("evse_master")],
-                        lambda: build_occupancy_day(spark, lake_dir))
+    lh.warehouse.derived(TABLES["day"], ["day_pieces", lh.lake.path("evse_master")], lambda: lh.day, "date")
     new_rows = feeds.flatten_status_snapshots(lh.snapshot_pages)
-    return merge_snapshot_days(spark, lh.warehouse, TABLES["day"], DAY_SCHEMA,
-                               lh.samples, new_rows, lh.power)
+    return merge_snapshot_days(lh.warehouse, TABLES["day"], lh.samples, new_rows, lh.power)
 
 
 # ====================================================================== views
@@ -437,11 +421,8 @@ def build_road_coverage(spark: SparkSession, lake_dir: str) -> DataFrame:
     lh = _lakehouse(spark, lake_dir)
     cov = lh.road_coverage
     columns = cov.columns
-    sinks.write_replace(coverage.with_surrogate_id(cov).select("id", *columns),
-                        lh.warehouse.path(TABLES["road_coverage"]))
-    written = lh.warehouse.read(TABLES["road_coverage"])
-    sinks.write_replace(coverage.roads_with_chargers_2_to_5km(written).select("id", *columns),
-                        lh.warehouse.path(TABLES["roads_2_to_5km"]))
+    written = lh.warehouse.replace(TABLES["road_coverage"], coverage.with_surrogate_id(cov).select("id", *columns))
+    lh.warehouse.replace(TABLES["roads_2_to_5km"], coverage.roads_with_chargers_2_to_5km(written).select("id", *columns))
     return written.select(*columns).orderBy(F.desc("monthly_traffic_average"), "national_road")
 
 
@@ -458,20 +439,9 @@ def dim_postal_codes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def extend_postal_codes(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Append plant-only postal pairs to the written dimension; a rerun adds nothing."""
+    """Extend the directory's dimension by the pairs that only plants have; write it, read it back."""
     lh = _lakehouse(spark, lake_dir)
-    path = lh.warehouse.path("postal_codes")
-    if not sinks.path_exists(spark, path):
-        lh.publish("postal_codes", lh.postal_dim)
-    current = lh.warehouse.read("postal_codes")
-    new = wh.new_postal_pairs(current, lh.plants_lake)
-    extended = wh.extend_postal_codes(current, lh.plants_lake)
-    added = extended.join(current.select("id_postal_code"), "id_postal_code", "left_anti")
-    if new.limit(1).count():
-        enforce(extended, wh.CONTRACTS["postal_codes"])
-        sinks.write_append(added.select(*current.columns), path)
-    return lh.warehouse.read("postal_codes").select(
-        "id_postal_code", "postal_code", "canton_abbreviation").orderBy("id_postal_code")
+    return lh.publish("postal_codes", lh.postal_ext).orderBy("id_postal_code")
 
 
 def dim_operators(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -505,8 +475,7 @@ def fact_cars(spark: SparkSession, lake_dir: str) -> DataFrame:
 def fact_plants(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Report plants dropped by the lookups, check the fact and write it."""
     lh = _lakehouse(spark, lake_dir)
-    sinks.write_replace(wh.plant_lookup_loss(lh.plants_lake, lh.postal_ext),
-                        lh.warehouse.path(TABLES["plants_dropped"]))
+    lh.warehouse.replace(TABLES["plants_dropped"], wh.plant_lookup_loss(lh.plants_lake, lh.postal_ext))
     return lh.publish("electricity_production_plants", lh.plants,
                       parents={"postal_codes": lh.postal_ext,
                                "sub_categories_electricity_production": wh.sub_categories(spark)})
@@ -623,11 +592,11 @@ def ingest_status_snapshots(spark: SparkSession, lake_dir: str) -> DataFrame:
     path = lh.warehouse.path(TABLES["status_lake"])
     staged = rows.withColumn("date", utc_date(poll_time(F.col("datetime"))))
     if sinks.path_exists(spark, path):
-        done = lh.warehouse.read(TABLES["status_lake"]).select("source_file").distinct()
+        done = spark.read.parquet(path).select("source_file").distinct()
         staged = staged.join(done, "source_file", "left_anti")
     sinks.write_append(staged, path, partition_by=["date"])
     files = rows.select("source_file").distinct()
-    return (lh.warehouse.read(TABLES["status_lake"]).join(files, "source_file", "left_semi")
+    return (spark.read.parquet(path).join(files, "source_file", "left_semi")
             .select(*feeds.STATUS_HISTORY_COLUMNS))
 
 
@@ -652,15 +621,13 @@ def ingest_vehicle_fleet(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def ingest_traffic_results(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Load the traffic results into the lake; return them with the row number as ``nr``.
+    """Load the traffic results into the lake with every column.
 
-    The stored table keeps the row number under its source name ``line_no``:
-    ``nr`` and the site number ``Nr`` differ only in case, which a
-    case-insensitive session cannot store side by side.
+    The row number keeps its source name ``line_no``: ``nr`` would differ from the
+    site number ``Nr`` only in case, which one table can't hold.
     """
     lh = _lakehouse(spark, lake_dir)
-    stored = lh.publish(TABLES["traffic_lake"], lh.traffic_results)
-    return text.traffic_results_lake(stored)
+    return lh.publish(TABLES["traffic_lake"], lh.traffic_results)
 
 
 def extract_catalogue_link(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -720,8 +687,7 @@ def ingest_site_workbooks(spark: SparkSession, workbook_folder: str, warehouse_r
     from chargewell.sources.binary import read_workbooks
     store = Warehouse(spark, warehouse_root)
     rows = wh.measuring_sites_lake(read_workbooks(spark, workbook_folder))
-    sinks.write_replace(rows, store.path(TABLES["sites_lake"]))
-    return store.read(TABLES["sites_lake"]).select(*rows.columns)
+    return store.replace(TABLES["sites_lake"], rows)
 
 
 def ingest_plant_archives(spark: SparkSession, archive_folder: str, warehouse_root: str) -> DataFrame:
@@ -730,9 +696,7 @@ def ingest_plant_archives(spark: SparkSession, archive_folder: str, warehouse_ro
     from chargewell.sources.binary import read_geopackage_archives
     store = Warehouse(spark, warehouse_root)
     rows = wh.power_plants_lake(read_geopackage_archives(spark, archive_folder))
-    path = store.path(TABLES["plants_lake"])
-    sinks.write_replace(rows, path)
-    back = store.read(TABLES["plants_lake"]).select(*rows.columns)
+    back = store.replace(TABLES["plants_lake"], rows)
     loaded, expected = back.count(), rows.count()
     if loaded != expected:
         raise RuntimeError(f"plant register load wrote {loaded} rows, expected {expected}")

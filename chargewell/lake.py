@@ -4,12 +4,20 @@ A *lake* is a folder of Parquet tables named ``<table>.parquet``.  A
 *warehouse* is the folder a job writes its tables to; by default it lies below
 the session's SQL warehouse directory, in a sub-folder derived from the lake's
 path so that two lakes never share output tables.
+
+Written files are never changed.  A table is a folder ``<name>`` with a sub-folder
+``run=<id>`` for each write, and small files in ``<name>/_versions`` that say
+which run holds the table, or each of its partitions.  Such a file appears in one
+step, after its data, so jobs can build the same table at the same time and a
+result stays readable when a later job replaces the table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import time
 import uuid
 from collections.abc import Callable
 
@@ -17,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chargewell.sources import sinks
 
 WAREHOUSE_CONF = "chargewell.warehouse.dir"
 
+#: Raise it when what a stored table holds changes, so that warehouses rebuild theirs.
+LOGIC_VERSION = 2
+CURRENT = "current"
+
 
 class Lake:
     """Named Parquet tables below one folder."""
@@ -45,6 +56,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fs = _HadoopPaths(spark)
+        self.used: dict[str, dict] = {}  # the version of each tracked table that this job reads
 
     @classmethod
     def for_lake(cls, spark: SparkSession, lake_root: str) -> "Warehouse":
@@ -59,186 +72,130 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
-
+    # ------------------------------------------------------------ versions
+    def version(self, name: str, label: str = CURRENT) -> dict | None:
+        """The version ``label`` of a table: its schema and the run that holds
+        each partition folder ("" for a table without partitions).  Of several
+        jobs that built a version the first counts, of the current ones the last."""
+        folder = self.path(f"{name}/_versions")
+        found = [n for n in self.fs.names(folder) if n.startswith(f"{label}.")]
+        return json.loads(self.fs.read_text(f"{folder}/{(max if label == CURRENT else min)(found)}")) if found else None
+
+    def point(self, name: str, label: str, version: dict) -> dict:
+        """Make ``version`` known as ``label``, in one step."""
+        self.fs.put_text(self.path(f"{name}/_versions/{label}.{time.time_ns():020d}.{uuid.uuid4().hex}"), json.dumps(version))
+        return version
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> dict:
+        """Write ``df`` as a new run of the table; no reader sees it yet."""
+        run = uuid.uuid4().hex
+        folder = self.path(f"{name}/run={run}")
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(folder)
+        parts = [p for p in self.fs.names(folder) if "=" in p] if partition_by else [""]
+        return {"schema": df.schema.jsonValue(), "parts": dict.fromkeys(parts, run)}
+
+    def rows(self, name: str, version: dict, only: set[str] | None = None) -> DataFrame:
+        """The rows of a version, or those in the partition folders ``only``."""
+        schema = StructType.fromJson(version["schema"])
+        folders = [f"{self.path(name)}/run={run}/{part}" for part, run in sorted(version["parts"].items())
+                   if only is None or part in only]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
+        if "" not in version["parts"]:
+            reader = reader.option("basePath", self.path(name))
+        return reader.parquet(*folders).select(*schema.names)
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace the table and return the rows as written."""
+        return self.rows(name, self.point(name, CURRENT, self.write(name, df, partition_by)))
+
+    def read(self, name: str) -> DataFrame:
+        """The table's current rows."""
+        version = self.version(name)
+        if version is None:
+            raise FileNotFoundError(f"no table {self.path(name)}")
+        return self.rows(name, version)
+
+    # ------------------------------------------------------------ derived tables
     def derived(self, name: str, inputs: list[str], build: Callable[[], DataFrame],
-                partition_by: list[str] | None = None,
-                schema: StructType | None = None) -> DataFrame:
+                partition_by: str | None = None) -> DataFrame:
         """A table derived from ``inputs``, written once per version of them.
 
-        The version is a digest of the input files' paths, sizes and
-        modification times, so changed inputs give a new table and unchanged
-        ones reuse the written one.  The table is written to a staging folder
-        and renamed into place, so readers never see a partial table.  Reading
-        the written table also cuts the lineage of later plans.
+        An input is a path, whose version is a digest of its files' names, sizes
+        and times, or the name of a table that ``appended`` or ``partitionwise``
+        returned to this job.  Jobs that build the same version at once each
+        write it; any of the equal results may be read.
         """
-        fs_root = _hadoop(self.spark)
-        version = _files_digest(self.spark, inputs)
-        target = self.path(f"_derived/{name}/{version}")
-        if not fs_root.exists(target):
-            staging = self.path(f"_derived/{name}/_staging-{uuid.uuid4().hex}")
-            writer = build().write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(staging)
-            if not fs_root.rename(staging, target) and not fs_root.exists(target):
-                raise RuntimeError(f"could not publish derived table {target}")
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(target)
-
-
-    def ensure(self, name: str, inputs: list[str], write: Callable[[], object]) -> None:
-        """Run ``write`` (which writes the table ``name``) unless that table
-        exists and was last written here from the same version of ``inputs``
-        (a digest of their file listings)."""
-        fs = _hadoop(self.spark)
-        version = _files_digest(self.spark, inputs)
-        state = self.path(f"_state/{name}")
-        if fs.exists(self.path(name)) and fs.read_text(state) == version:
-            return
-        write()
-        fs.write_text(state, version)
-
-    def _state(self, name: str) -> str:
-        """A small file holding the digest of the source listing a tracked
-        table was last brought up to date with, so an unchanged source costs
-        one listing and no Spark job."""
-        return self.path(f"_tables/{name}/state")
-
-    def tracked_path(self, name: str) -> str:
-        """Data folder of a table kept by ``appended`` or ``partitionwise``."""
-        return self.path(f"_tables/{name}/data")
+        tracked = [_digest(self.used[i]["parts"]) for i in inputs if i in self.used]
+        label = _digest([LOGIC_VERSION, tracked, _files_digest(self.spark, [i for i in inputs if i not in self.used])])
+        version = self.version(name, label) or self.point(name, label, self.write(name, build(), partition_by))
+        self.used[name] = version
+        return self.rows(name, version)
 
     def appended(self, name: str, source: str, build: Callable[[DataFrame], DataFrame],
                  merge: Callable[[DataFrame, DataFrame], DataFrame], partition_by: str) -> DataFrame:
         """A table derived row-wise from an append-only source folder, kept in
         step with it by folding in only the source files it has not seen.
 
-        A manifest lists the source files already folded in (path, size,
-        modification time).  On each call the source listing is compared
-        with it in Spark:
-
-        * no new files: the table is read as it is;
-        * new files only: ``build`` turns their rows into table rows, the
-          ``partition_by`` partitions those rows fall in are read back, and
-          ``merge(existing, new)`` recombines them; the result is staged and
-          swapped in with a dynamic partition overwrite, then the new files
-          are appended to the manifest.  Untouched partitions are not read;
-        * a folded file changed or vanished (or there is no table yet): the
-          table is rebuilt from the whole source.
-
-        ``merge`` must be idempotent (folding the same rows twice gives the
-        same table), so a run stopped between the overwrite and the manifest
-        append is repaired by the next run.
+        Each version keeps the listing of the source files it holds.  If the
+        latest one lacks some files, ``build`` turns their rows into table rows,
+        and ``merge(existing, new)`` recombines the ``partition_by`` partitions
+        that those fall in; the others stay where they are.  If a file changed or
+        vanished, the table is rebuilt from the whole source.
         """
-        data, manifest = self.tracked_path(name), self.path(f"_tables/{name}/manifest")
-        fs = _hadoop(self.spark)
-        found = sorted(f for f in fs.files(source) if _is_data_file(f[0]))
-        version = hashlib.sha1(repr(found).encode("utf-8")).hexdigest()
-        if fs.read_text(self._state(name)) == version and fs.exists(data):
-            return self.spark.read.parquet(data)
-        listing = self.spark.createDataFrame(found or [], "path string, size bigint, mtime bigint")
-        if fs.exists(data) and fs.exists(manifest):
-            folded = self.spark.read.parquet(manifest)
-            if folded.join(listing, ["path", "size", "mtime"], "left_anti").isEmpty():
-                new_files = listing.join(folded, ["path", "size", "mtime"], "left_anti")
-                paths = [r.path for r in new_files.select("path").collect()]
-                if not paths:
-                    fs.write_text(self._state(name), version)
-                    return self.spark.read.parquet(data)
-                new_rows = build(self.spark.read.parquet(*paths))
-                staged_new = sinks.staging_path(self.root, f"{name}-new")
-                sinks.write_replace(new_rows, staged_new)
-                new_rows = self.spark.read.parquet(staged_new)
-                touched = [r[0] for r in new_rows.select(partition_by).distinct().collect()]
-                existing = (self.spark.read.parquet(data)
-                            .where(F.col(partition_by).isin(touched)))
-                staged = sinks.staging_path(self.root, name)
-                sinks.write_replace(merge(existing, new_rows), staged, [partition_by])
-                sinks.write_partitions(self.spark.read.parquet(staged), data, [partition_by])
-                sinks.write_append(new_files, manifest)
-                sinks.remove_own_path(self.spark, staged)
-                sinks.remove_own_path(self.spark, staged_new)
-                fs.write_text(self._state(name), version)
-                return self.spark.read.parquet(data)
-        sinks.write_replace(build(self.spark.read.parquet(source)), data, [partition_by])
-        sinks.write_replace(listing.coalesce(1), manifest)
-        fs.write_text(self._state(name), version)
-        return self.spark.read.parquet(data)
-
+        label = _digest([LOGIC_VERSION, _files_digest(self.spark, [source])])
+        version = self.version(name, label)
+        if version is None:
+            listing = _files(self.spark, [source])
+            files = self.path(f"{name}/_files/{uuid.uuid4().hex}")
+            listing.write.parquet(files)
+            listing, before = self.spark.read.parquet(files), self.version(name)
+            held = before and before["logic"] == LOGIC_VERSION and self.spark.read.parquet(before["files"])
+            if held and held.exceptAll(listing).isEmpty():
+                # the new files' names go to the scan, which needs them on the driver
+                paths = [r.path for r in listing.exceptAll(held).select("path").toLocalIterator()]
+                new = self.write(name, build(self.spark.read.parquet(*paths)), partition_by)
+                touched = set(new["parts"])
+                version = self.write(name, merge(self.rows(name, before, touched), self.rows(name, new)), partition_by)
+                version["parts"] = before["parts"] | version["parts"]
+            else:
+                version = self.write(name, build(self.spark.read.parquet(source)), partition_by)
+            version |= {"files": files, "logic": LOGIC_VERSION}
+            self.point(name, label, version)
+            self.point(name, CURRENT, version)
+        self.used[name] = version
+        return self.rows(name, version)
 
     def partitionwise(self, name: str, source: str, partition_by: str,
                       build: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """A table whose ``partition_by`` partitions each derive from the same
-        partition of the partitioned ``source`` table alone.
-
-        A manifest keeps a digest of each source partition's files.  Only
-        partitions that are new or whose files changed are rebuilt (their
-        source partitions are read, ``build`` runs over them and the result
-        replaces those partitions with a dynamic overwrite); if a source
-        partition vanished, the whole table is rebuilt.  ``build`` must keep
-        rows in the partition they came from.
+        partition of the tracked table ``source`` alone.
+
+        Only partitions whose run in ``source`` is new are built.  ``build`` must
+        keep rows in the partition they came from.
         """
-        data, manifest = self.tracked_path(name), self.path(f"_tables/{name}/manifest")
-        fs = _hadoop(self.spark)
-        files: dict[str, list] = {}
-        for f in fs.files(source):
-            value = _partition_value(f[0], partition_by)
-            if value is not None and _is_data_file(f[0]):
-                files.setdefault(value, []).append(f)
-        digests = [(v, hashlib.sha1(repr(sorted(fl)).encode("utf-8")).hexdigest())
-                   for v, fl in sorted(files.items())]
-        version = hashlib.sha1(repr(digests).encode("utf-8")).hexdigest()
-        if fs.read_text(self._state(name)) == version and fs.exists(data):
-            return self.spark.read.parquet(data)
-        current = self.spark.createDataFrame(digests or [], "part string, digest string")
-        source_rows = self.spark.read.parquet(source)
-        if fs.exists(data) and fs.exists(manifest):
-            stored = self.spark.read.parquet(manifest)
-            if stored.join(current, "part", "left_anti").isEmpty():
-                changed = [r.part for r in current.join(stored, ["part", "digest"], "left_anti")
-                           .select("part").collect()]
-                if not changed:
-                    fs.write_text(self._state(name), version)
-                    return self.spark.read.parquet(data)
-                part_type = source_rows.schema[partition_by].dataType
-                wanted = source_rows.where(
-                    F.col(partition_by).isin([F.lit(v).cast(part_type) for v in changed]))
-                staged = sinks.staging_path(self.root, name)
-                sinks.write_replace(build(wanted), staged, [partition_by])
-                sinks.write_partitions(self.spark.read.parquet(staged), data, [partition_by])
-                sinks.write_replace(current.coalesce(1), manifest)
-                sinks.remove_own_path(self.spark, staged)
-                fs.write_text(self._state(name), version)
-                return self.spark.read.parquet(data)
-        sinks.write_replace(build(source_rows), data, [partition_by])
-        sinks.write_replace(current.coalesce(1), manifest)
-        fs.write_text(self._state(name), version)
-        return self.spark.read.parquet(data)
-
-
-def _partition_value(path: str, column: str) -> str | None:
-    """The ``column=value`` folder a data file lies in, as text."""
-    for part in path.split("/")[:-1]:
-        if part.startswith(column + "="):
-            return part[len(column) + 1:]
-    return None
-
-
-def _is_data_file(path: str) -> bool:
-    """Whether a listed file holds table rows (not a marker or checksum)."""
-    base = path.rstrip("/").rsplit("/", 1)[-1]
-    return not (base.startswith("_") or base.startswith(".") or base.endswith(".crc"))
+        origin = self.used[source]
+        label = _digest([LOGIC_VERSION, origin["parts"]])
+        version = self.version(name, label)
+        if version is None:
+            before = self.version(name) or {"logic": None}
+            known = before["origin"] if before["logic"] == LOGIC_VERSION else {}
+            stale = {part for part, run in origin["parts"].items() if known.get(part) != run}
+            version = self.write(name, build(self.rows(source, origin, stale)), partition_by)
+            if known:
+                version["parts"] = {part: run for part, run in before["parts"].items()
+                                    if part in origin["parts"] and part not in stale} | version["parts"]
+            version |= {"origin": origin["parts"], "logic": LOGIC_VERSION}
+            self.point(name, label, version)
+            self.point(name, CURRENT, version)
+        self.used[name] = version
+        return self.rows(name, version)
 
 
 class _HadoopPaths:
-    """Existence checks, listings and renames through the session's Hadoop FileSystem."""
+    """Small files and folder names through the session's Hadoop FileSystem."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -248,49 +205,43 @@ class _HadoopPaths:
         p = self._jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self._conf)
 
-    def exists(self, path: str) -> bool:
-        p, fs = self._path(path)
-        return bool(fs.exists(p))
-
-    def write_text(self, path: str, text: str) -> None:
-        p, fs = self._path(path)
-        out = fs.create(p, True)
+    def put_text(self, path: str, text: str) -> None:
+        """Write a new file that appears under its name only when it is whole."""
+        folder, _, name = path.rpartition("/")
+        draft, fs = self._path(f"{folder}/.{name}")
+        out = fs.create(draft, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        if not fs.rename(draft, self._path(path)[0]):
+            raise OSError(f"could not write {path}")
 
-    def read_text(self, path: str) -> str | None:
+    def read_text(self, path: str) -> str:
         p, fs = self._path(path)
-        if not fs.exists(p):
-            return None
         stream = fs.open(p)
         try:
             return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
-    def rename(self, src: str, dst: str) -> bool:
-        s, fs = self._path(src)
-        d, _ = self._path(dst)
-        fs.mkdirs(d.getParent())
-        return bool(fs.rename(s, d))
+    def names(self, folder: str) -> list[str]:
+        """Names of the entries of a folder; none if it doesn't exist."""
+        p, fs = self._path(folder)
+        return [] if not fs.exists(p) else [entry.getPath().getName() for entry in fs.listStatus(p)]
 
-    def files(self, path: str) -> list[tuple[str, int, int]]:
-        p, fs = self._path(path)
-        if not fs.exists(p):
-            return []
-        found = []
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            found.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-        return found
+
+def _digest(value: object) -> str:
+    return hashlib.sha1(json.dumps(value, sort_keys=True).encode("utf-8")).hexdigest()[:16]
 
 
-def _hadoop(spark: SparkSession) -> _HadoopPaths:
-    return _HadoopPaths(spark)
+def _files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Name, size and time of every data file below ``paths``, listed by Spark."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+            .select("path", "length", "modificationTime"))
 
 
-def _files_digest(spark: SparkSession, paths: list[str]) -> str:
-    fs = _hadoop(spark)
-    listing = sorted(f for p in paths for f in fs.files(p))
-    return hashlib.sha1(repr(listing).encode("utf-8")).hexdigest()[:16]
+def _files_digest(spark: SparkSession, paths: list[str]) -> list:
+    """A digest of the files below ``paths``; one row reaches the driver."""
+    if not paths:
+        return []
+    return list(_files(spark, paths).agg(
+        F.count("*"), F.coalesce(F.expr("bit_xor(xxhash64(path, length, modificationTime))"), F.lit(0))).first())

@@ -7,24 +7,21 @@ Only the dates the new samples can change are recomputed and rewritten:
   last sample is kept (a partial aggregate), because it decides whether the
   first later sample is an arrival;
 * days from ``d0`` on are recomputed from those rows, compared with the
-  fact, and the dates that have new samples or changed rows are written to a
-  staging folder and then swapped in with a dynamic partition overwrite.
-  Other date partitions are not touched.
+  fact, and the dates that have new samples or changed rows are written anew.
+  Other date partitions keep their files.
 
 Running the merge twice gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chargewell.functions.time import utc_date
-from chargewell.lake import Warehouse
+from chargewell.lake import CURRENT, Warehouse
 from chargewell.operators.samples import day_summaries, status_samples
 from chargewell.plans.occupancy import DAY_COLUMNS, occupancy_day
-from chargewell.sources import sinks
 
 
 def recompute_days_from(samples: DataFrame, new_samples: DataFrame, power: DataFrame,
@@ -60,29 +57,23 @@ def _touched_dates(recomputed: DataFrame, existing: DataFrame, new_dates: DataFr
     return new_dates.unionByName(changed).distinct()
 
 
-def merge_snapshot_days(spark: SparkSession, warehouse: Warehouse, table: str, schema: StructType,
-                        samples: DataFrame, new_rows: DataFrame, power: DataFrame) -> DataFrame:
-    """Merge ``new_rows`` (status-history columns) into the fact ``table``.
+def merge_snapshot_days(warehouse: Warehouse, table: str, samples: DataFrame,
+                        new_rows: DataFrame, power: DataFrame) -> DataFrame:
+    """Merge ``new_rows`` (status-history columns) into the version of the fact
+    ``table`` that this job reads, and make the result its current version.
 
     ``samples`` holds the existing deduplicated samples (evse_id, ts,
     occupied, date), partitioned by date.  The new samples and the
-    recomputed days are each written once to staging folders, so neither is
-    computed twice; the touched dates are then swapped into the fact.
+    recomputed days are each written once, so neither is computed twice;
+    dates that didn't change keep their files.
     """
-    path = warehouse.path(table)
-    new_path = sinks.staging_path(warehouse.root, f"{table}-new-samples")
-    days_path = sinks.staging_path(warehouse.root, table)
-    sinks.write_replace(status_samples(new_rows).withColumn("date", utc_date(F.col("ts"))), new_path)
-    new_samples = spark.read.parquet(new_path)
+    fact = warehouse.used[table]
+    new_samples = warehouse.replace(f"_merge/{table}/samples", status_samples(new_rows).withColumn("date", utc_date(F.col("ts"))))
     first_day = new_samples.agg(F.min("date").alias("d")).first()["d"]
     if first_day is not None:
-        sinks.write_replace(recompute_days_from(samples, new_samples, power, first_day),
-                            days_path, partition_by=["date"])
-        staged = spark.read.schema(schema).parquet(days_path).select(*DAY_COLUMNS)
-        existing = warehouse.read(table, schema).where(F.col("date") >= F.lit(first_day))
+        staged = warehouse.replace(f"_merge/{table}/days", recompute_days_from(samples, new_samples, power, first_day), "date")
+        existing = warehouse.rows(table, fact).where(F.col("date") >= F.lit(first_day))
         touched = _touched_dates(staged, existing, new_samples.select("date").distinct())
-        rows = staged.join(F.broadcast(touched), "date", "left_semi").select(*DAY_COLUMNS)
-        sinks.write_partitions(rows, path, partition_by=["date"])
-        sinks.remove_own_path(spark, days_path)
-    sinks.remove_own_path(spark, new_path)
-    return warehouse.read(table, schema).select(*DAY_COLUMNS)
+        merged = warehouse.write(table, staged.join(F.broadcast(touched), "date", "left_semi").select(*DAY_COLUMNS), "date")
+        fact = merged | {"parts": fact["parts"] | merged["parts"]}
+    return warehouse.rows(table, warehouse.point(table, CURRENT, fact))

@@ -1,32 +1,16 @@
-"""Table sinks: replace, partition-replace, checked writes and CSV exports.
-
-All writes go through Spark's commit protocol, so a failed or retried task
-never leaves partial files in a table.  Replacing a table is idempotent: a
-rerun gives the same rows.
-"""
+"""Appending to tables, and CSV exports."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from chargewell.operators.contracts import TableContract, enforce
-
-
-def write_replace(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+#: Options under which CSV files keep every text as it is: NULL is a marker of its
+#: own, white space and line breaks stay, and quotes are doubled inside quotes.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "\\N", "emptyValue": "", "quoteAll": "true", "escape": '"', "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -37,14 +21,6 @@ def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer.parquet(path)
 
 
-def write_checked(df: DataFrame, path: str, contract: TableContract,
-                  parents: dict[str, DataFrame] | None = None,
-                  partition_by: list[str] | None = None) -> None:
-    """Check ``contract`` and replace the table only if it holds."""
-    enforce(df, contract, parents)
-    write_replace(df, path, partition_by)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -52,24 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hpath, True)
-
-
-def staging_path(base: str, name: str) -> str:
-    """A fresh folder name below ``base`` for one staged write."""
-    return f"{base.rstrip('/')}/_staging/{name}-{uuid.uuid4().hex}"
-
-
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write CSV files with a header line; doubles keep full precision."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write CSV files with a header line to the new folder ``path``; doubles keep
+    full precision."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def csv_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files with a header line and a declared schema."""
-    return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST").csv(path)

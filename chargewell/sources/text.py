@@ -94,12 +94,6 @@ def vehicle_fleet_lake(fleet: DataFrame) -> DataFrame:
         F.col("Fuel").alias("fuel"), F.col("Stock2021").alias("count_2021"))
 
 
-def traffic_results_lake(results: DataFrame) -> DataFrame:
-    """Annual traffic results with the stored row number as ``nr``."""
-    cols = [f.name for f in TRAFFIC_RESULTS_SCHEMA.fields if f.name != "line_no"]
-    return results.select(F.col("line_no").alias("nr"), *cols)
-
-
 def download_link(body, marker: str = "gpkg", reach: int = 80) -> "F.Column":
     """The ``https ... .zip`` link near the first ``marker`` in a catalogue response.
 

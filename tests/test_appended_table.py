@@ -29,7 +29,7 @@ def _rows(df):
 
 
 def _files(folder, date):
-    return {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/date={date}/*.parquet")}
+    return {p: os.path.getmtime(p) for p in glob.glob(f"{folder}/run=*/date={date}/*.parquet")}
 
 
 def test_new_files_fold_into_touched_dates_only(spark, scratch_dir):
@@ -42,7 +42,7 @@ def test_new_files_fold_into_touched_dates_only(spark, scratch_dir):
 
     first = _rows(table())
     assert first == _rows(sample_table(status_rows(spark, FIRST)))
-    data = warehouse.path("_tables/samples/data")
+    data = warehouse.path("samples")
     untouched = _files(data, "2024-04-01")
     assert untouched
 
@@ -76,11 +76,11 @@ def test_day_pieces_follow_changed_sample_dates(spark, scratch_dir):
 
     def pieces():
         warehouse.appended("samples", source, sample_table, merge_sample_tables, "date")
-        return warehouse.partitionwise("day_pieces", warehouse.tracked_path("samples"), "date",
+        return warehouse.partitionwise("day_pieces", "samples", "date",
                                        day_pieces)
 
     pieces().count()
-    data = warehouse.tracked_path("day_pieces")
+    data = warehouse.path("day_pieces")
     untouched = _files(data, "2024-04-01")
     status_rows(spark, SECOND).coalesce(1).write.mode("append").parquet(source)
     got = sorted(tuple(r) for r in daily_activity_of_pieces(pieces()).collect())
