@@ -15,38 +15,64 @@ _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A word followed by ASCII punctuation, or the rest.  Apostrophes stay, as they can belong to the word.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 _PARTS = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?=[{_MARKS}])|[{_MARKS}]+(?=[{_LETTERS}])|.+", re.DOTALL)
-_MOST_KNOWN = 1 << 20
+_TANGLED = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")  # a space that belongs to a longer run
+_MOST_KNOWN = 1 << 19
 
 
-class Encoder(dict):
-    """Encodes with a tokenizers file whose pre-tokenizer never joins text
-    across the start of a run of white space (byte-level and word-end BPE).
-
-    A text is cut at those places and each distinct piece is encoded once per
-    worker, which is several times faster and gives the same ids.  Strings of
-    special tokens in a text are ordinary text.
-    """
+class _Known(dict):
+    """The ids of pieces that follow ``before``, each encoded when first asked for."""
 
-    def __init__(self, path: str):
+    def __init__(self, tokenizer: Tokenizer, before: str, parts: _Known | None = None):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.before, self.parts = tokenizer, before, self if parts is None else parts
+        # how the model sees a word of ASCII letters, so that it can be asked directly
+        seen = tokenizer.normalizer.normalize_str(f"{before}Ab") if tokenizer.normalizer else f"{before}Ab"
+        seen = tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
+        self.model, self.lead, self.lower = tokenizer.model, seen[:-2], seen.endswith("ab")
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _MOST_KNOWN:
             self.clear()
-        parts = _PARTS.findall(piece)
+        if piece.isascii() and piece.isalpha() and len(piece) < 64:
+            ids = array("I", [t.id for t in self.model.tokenize(self.lead + (piece.lower() if self.lower else piece))]).tobytes()
+            self[piece] = ids
+            return ids
+        whole = self.before + piece
+        parts = [part for run in _PIECES.findall(whole) for part in _PARTS.findall(run)]
         if len(parts) > 1:
-            ids = b"".join(map(self.__getitem__, parts))
+            ids = b"".join(map(self.parts.__getitem__, parts))
         else:
-            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            ids = array("I", self.tokenizer.encode(whole, add_special_tokens=False).ids).tobytes()
         if len(piece) < 64:
             self[piece] = ids
         return ids
 
+
+class Encoder:
+    """Encodes with a tokenizers file whose pre-tokenizer never joins text
+    across the start of a run of white space and treats all ASCII letters alike
+    (byte-level and word-end BPE).
+
+    A text is cut at those places and each distinct piece is encoded once per
+    worker, which is several times faster and gives the same ids.  Strings of
+    special tokens in a text are ordinary text.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.known = _Known(self.tokenizer, "")
+        self.after_space = _Known(self.tokenizer, " ", self.known)
+
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """Ids of ``text`` (NULL is empty) and the id ``end``, as 32-bit integers."""
-        return np.frombuffer(b"".join(map(self.__getitem__, _PIECES.findall(text or ""))) + end.to_bytes(4, "little"), "<u4")
+        text = text or ""
+        if _TANGLED.search(text):
+            ids = map(self.known.__getitem__, _PIECES.findall(text))
+        else:
+            first, *rest = text.split(" ")
+            ids = [self.known[first], *map(self.after_space.__getitem__, rest)]
+        return np.frombuffer(b"".join(ids) + end.to_bytes(4, "little"), "<u4")
 
 
 @lru_cache(maxsize=2)
