@@ -15,6 +15,7 @@ _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A word followed by ASCII punctuation, or the rest.  Apostrophes stay, as they can belong to the word.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 _PARTS = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?=[{_MARKS}])|[{_MARKS}]+(?=[{_LETTERS}])|.+", re.DOTALL)
+_WORD = re.compile(f"[{_LETTERS}]{{1,63}}")
 _TANGLED = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")  # a space that belongs to a longer run
 _MOST_KNOWN = 1 << 19
 
@@ -25,16 +26,20 @@ class _Known(dict):
     def __init__(self, tokenizer: Tokenizer, before: str, parts: _Known | None = None):
         super().__init__()
         self.tokenizer, self.before, self.parts = tokenizer, before, self if parts is None else parts
-        # how the model sees a word of ASCII letters, so that it can be asked directly
-        seen = tokenizer.normalizer.normalize_str(f"{before}Ab") if tokenizer.normalizer else f"{before}Ab"
-        seen = tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
-        self.model, self.lead, self.lower = tokenizer.model, seen[:-2], seen.endswith("ab")
+        # how the model sees each letter, so that it can be asked for plain words directly
+        self.model, self.lead = tokenizer.model, self._seen(f"{before}a")[:-1]
+        self.letters = {ord(c): self._seen(c) for c in map(chr, range(65, 256)) if _WORD.fullmatch(c)}
+
+    def _seen(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[-1][0]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _MOST_KNOWN:
             self.clear()
-        if piece.isascii() and piece.isalpha() and len(piece) < 64:
-            ids = array("I", [t.id for t in self.model.tokenize(self.lead + (piece.lower() if self.lower else piece))]).tobytes()
+        if _WORD.fullmatch(piece):
+            ids = array("I", [t.id for t in self.model.tokenize(self.lead + piece.translate(self.letters))]).tobytes()
             self[piece] = ids
             return ids
         whole = self.before + piece
@@ -50,7 +55,7 @@ class _Known(dict):
 
 class Encoder:
     """Encodes with a tokenizers file whose pre-tokenizer never joins text
-    across the start of a run of white space and treats all ASCII letters alike
+    across the start of a run of white space and treats all Latin letters alike
     (byte-level and word-end BPE).
 
     A text is cut at those places and each distinct piece is encoded once per
