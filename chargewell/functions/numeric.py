@@ -10,16 +10,22 @@ from chargewell.functions.codes import CAPACITY_FACTORS
 HOURS_PER_MONTH = 24 * 30
 
 
+def trimmed(text: Column) -> Column:
+    """Text without the white space around it, tabs and line breaks included."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def parse_decimal(text: Column) -> Column:
     """Text with surrounding white space read as a finite double, else NULL."""
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    number = trimmed(text)
+    value = F.when(number.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), number).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_integer(text: Column) -> Column:
     """Text with surrounding white space read as an integer, else NULL."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^[+-]?\d+$"), trimmed.try_cast("int"))
+    number = trimmed(text)
+    return F.when(number.rlike(r"^[+-]?\d+$"), number.try_cast("int"))
 
 
 def round_half_up(value: Column, digits: int = 0) -> Column:

@@ -32,8 +32,3 @@ def stamp_in_file_name(path: Column, prefix: str = "status_") -> Column:
     Empty text when the name holds no stamp.
     """
     return F.regexp_extract(path, prefix + r"(\d{8}-\d{6})", 1)
-
-
-def date_stamp(day: Column) -> Column:
-    """A date as ``yyyyMMdd`` text: the prefix shared by that day's poll stamps."""
-    return F.date_format(day, "yyyyMMdd")

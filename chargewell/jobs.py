@@ -648,20 +648,20 @@ def stream_status_ingest(spark: SparkSession, lake_dir: str) -> DataFrame:
     from chargewell.streaming import ingest
     lh = _lakehouse(spark, lake_dir)
     sink, checkpoint = _stream_paths(lh, "status_ingest")
-    query = ingest.start_status_ingest(ingest.snapshot_stream(spark, lh.lake.root, "status_snapshots.parquet"),
+    query = ingest.start_status_ingest(ingest.snapshot_stream(spark, *_landed(lh, "status_snapshots")),
                                        sink, checkpoint)
     query.awaitTermination()
     return ingest.read_status_sink(spark, sink)
 
 
 def stream_daily_occupancy(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Stream status rows into closed daily occupied counts; add the open days."""
+    """Stream status rows into daily occupied counts, late polls included."""
     from chargewell.streaming import occupancy as stream_occ
     lh = _lakehouse(spark, lake_dir)
     sink, checkpoint = _stream_paths(lh, "daily_occupancy")
     query = stream_occ.start_daily_occupancy(_history_stream(spark, lh), sink, checkpoint)
     query.awaitTermination()
-    return stream_occ.closed_and_open_days(spark, sink, lh.history)
+    return stream_occ.read_daily_occupancy(spark, sink)
 
 
 def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -671,12 +671,19 @@ def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
     sink, checkpoint = _stream_paths(lh, "arrivals")
     query = stream_arr.start_arrivals(_history_stream(spark, lh), sink, checkpoint)
     query.awaitTermination()
-    return stream_arr.read_arrivals(spark, sink)
+    return stream_arr.read_arrivals(spark, sink, lh.history)
+
+
+def _landed(lh: Lakehouse, table: str) -> tuple[str, str | None]:
+    """Where to stream a table from: its own folder, or the lake's folder and the
+    file's name if the table is a single file."""
+    path = lh.lake.path(table)
+    return (path, None) if lh.warehouse.fs.is_folder(path) else (lh.lake.root, f"{table}.parquet")
 
 
 def _history_stream(spark: SparkSession, lh: Lakehouse) -> DataFrame:
     from chargewell.streaming.occupancy import status_stream
-    return status_stream(spark, lh.lake.root, "status_history.parquet")
+    return status_stream(spark, *_landed(lh, "status_history"))
 
 
 # ====================================================================== file ingest

@@ -223,6 +223,10 @@ class _HadoopPaths:
         finally:
             stream.close()
 
+    def is_folder(self, path: str) -> bool:
+        p, fs = self._path(path)
+        return bool(fs.getFileStatus(p).isDirectory())
+
     def names(self, folder: str) -> list[str]:
         """Names of the entries of a folder; none if it doesn't exist."""
         p, fs = self._path(folder)

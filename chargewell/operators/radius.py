@@ -1,88 +1,54 @@
 """Pairs of points within a great-circle radius, without a Cartesian product.
 
-Both sides are binned into a latitude/longitude grid whose cells are at least
-one radius wide at the highest latitude present.  Every pair within the radius
-then lies in the same or a neighbouring cell, so the smaller side is expanded
-to its 3 x 3 neighbourhood and equi-joined on the cell; the exact distance
-filter runs on the candidates.  Each pair is produced once, because only one
-side is expanded.
-
-The expanded side is broadcast when its row count is below a limit; above it
-the join is a shuffle join on the cell, where adaptive execution splits dense
-cells.
+Positions become points on a sphere in three dimensions, in a grid whose cells
+are one radius wide.  The straight line between two points is never longer than
+the way along the surface, so every pair within the radius lies in the same or
+in neighbouring cells, at the poles and across the antimeridian too.  One side
+is expanded to its 27 cells and equi-joined on the cell; the exact distance
+filter runs on the candidates.  Each pair comes up once, because only one side
+is expanded.
+
+Spark picks the join: it broadcasts the expanded side if that turns out small,
+and splits dense cells otherwise.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargewell.functions.geo import EARTH_RADIUS_KM, haversine_km
 
-KM_PER_DEGREE = EARTH_RADIUS_KM * math.pi / 180.0
-_MARGIN = 1.0001
-MAX_ABS_LATITUDE = 85.0
+_MARGIN = 1.0001  # for rounding
+_CELL = ["_cx", "_cy", "_cz"]
 
 
-def grid_cell_size(radius_km: float, max_abs_lat: float) -> tuple[float, float]:
-    """(height, width) of a cell in degrees for the radius at that latitude."""
-    if max_abs_lat > MAX_ABS_LATITUDE:
-        raise ValueError(f"latitude {max_abs_lat} is too close to a pole for the grid join")
-    height = radius_km / KM_PER_DEGREE
-    spread = math.sin(radius_km / EARTH_RADIUS_KM) / math.cos(math.radians(max_abs_lat))
-    width = math.degrees(math.asin(min(1.0, spread)))
-    return height * _MARGIN, width * _MARGIN
+def _cells(longitude: str, latitude: str, width_km: float) -> list[Column]:
+    lon, lat = F.radians(longitude), F.radians(latitude)
+    return [F.floor(axis * F.lit(EARTH_RADIUS_KM / width_km))
+            for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
 def within_radius(small: DataFrame, large: DataFrame, radius_km: float,
                   small_pos: tuple[str, str] = ("longitude", "latitude"),
                   large_pos: tuple[str, str] = ("longitude", "latitude"),
-                  distance_col: str = "distance_km",
-                  broadcast_row_limit: int = 1_000_000) -> DataFrame:
+                  distance_col: str = "distance_km") -> DataFrame:
     """All (small, large) row pairs with distance <= radius_km.
 
     Rows with a NULL coordinate never pair.  Output: the columns of both sides
     (names must not clash, position columns excepted, which are dropped) and
     ``distance_col``.
     """
-    s_lon, s_lat = small_pos
-    l_lon, l_lat = large_pos
-    small = small.where(F.col(s_lon).isNotNull() & F.col(s_lat).isNotNull())
-    large = large.where(F.col(l_lon).isNotNull() & F.col(l_lat).isNotNull())
-
-    # one pass over both sides' positions: extent of the data and size of the small side
-    extent = (small.select(F.col(s_lon).alias("lon"), F.col(s_lat).alias("lat"), F.lit(1).alias("s"))
-              .unionByName(large.select(F.col(l_lon).alias("lon"), F.col(l_lat).alias("lat"),
-                                        F.lit(0).alias("s")))
-              .agg(F.max(F.abs("lat")).alias("lat"), F.min("lon").alias("lo"),
-                   F.max("lon").alias("hi"), F.sum("s").alias("n_small"))
-              .first())
-    if extent["lat"] is None:
-        max_lat, lo, hi = 0.0, 0.0, 0.0
-    else:
-        max_lat, lo, hi = extent["lat"], extent["lo"], extent["hi"]
-    height, width = grid_cell_size(radius_km, max_lat)
-    if lo - width < -180.0 or hi + width > 180.0:
-        raise ValueError("input reaches the antimeridian, which the grid join does not wrap")
-
-    neighbours = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
-                           for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    expanded = (small
-                .withColumnsRenamed({s_lon: "_s_lon", s_lat: "_s_lat"})
-                .withColumn("_n", F.explode(neighbours))
-                .withColumn("_cx", F.floor(F.col("_s_lon") / F.lit(width)) + F.col("_n.dx"))
-                .withColumn("_cy", F.floor(F.col("_s_lat") / F.lit(height)) + F.col("_n.dy"))
-                .drop("_n"))
-    binned = (large.withColumnsRenamed({l_lon: "_l_lon", l_lat: "_l_lat"})
-              .withColumn("_cx", F.floor(F.col("_l_lon") / F.lit(width)))
-              .withColumn("_cy", F.floor(F.col("_l_lat") / F.lit(height))))
-
-    if (extent["n_small"] or 0) * 9 <= broadcast_row_limit:
-        expanded = F.broadcast(expanded)
+    def placed(side: DataFrame, position: tuple[str, str], lon: str, lat: str) -> DataFrame:
+        side = side.where(F.col(position[0]).isNotNull() & F.col(position[1]).isNotNull())
+        return (side.withColumnsRenamed({position[0]: lon, position[1]: lat})
+                .withColumns(dict(zip(_CELL, _cells(lon, lat, radius_km * _MARGIN)))))
+
+    expanded = placed(small, small_pos, "_s_lon", "_s_lat")
+    for axis in _CELL:
+        expanded = expanded.withColumn(axis, F.explode(F.array(*[F.col(axis) + d for d in (-1, 0, 1)])))
     distance = haversine_km(F.col("_s_lon"), F.col("_s_lat"), F.col("_l_lon"), F.col("_l_lat"))
-    return (binned.join(expanded, ["_cx", "_cy"], "inner")
+    return (placed(large, large_pos, "_l_lon", "_l_lat").join(expanded, _CELL)
             .withColumn(distance_col, distance)
             .where(F.col(distance_col) <= F.lit(radius_km))
-            .drop("_cx", "_cy", "_s_lon", "_s_lat", "_l_lon", "_l_lat"))
+            .drop(*_CELL, "_s_lon", "_s_lat", "_l_lon", "_l_lat"))

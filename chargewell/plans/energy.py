@@ -33,8 +33,8 @@ def cantons_renewable_charging_shares(canton_usage: DataFrame, plants: DataFrame
                                 F.col("sum_kwh").alias("sum_kwh_at_charging_stations"))
             .join(production, "canton_abbreviation", "left")
             .select("canton_abbreviation", "sum_kwh_at_charging_stations", "renewable_power_kwh",
-                    round_half_up(F.lit(100) * ratio(F.col("sum_kwh_at_charging_stations"),
-                                                     F.col("renewable_power_kwh")), 4)
+                    round_half_up(ratio(F.lit(100) * F.col("sum_kwh_at_charging_stations"),
+                                        F.col("renewable_power_kwh")), 4)
                     .alias("percentage_renewable_energy"))
             .orderBy(F.desc_nulls_first("percentage_renewable_energy"),
                      F.asc_nulls_first("canton_abbreviation")))
@@ -53,8 +53,8 @@ def regions_renewable_charging_shares(canton_shares: DataFrame, regions: DataFra
     return (sums.select(
         "region_name", "sum_kwh_at_charging_stations", "renewable_power_kwh",
         round_half_up(F.lit(100) * F.col("q"), 4).alias("percentage_renewable_energy"),
-        round_half_up(F.lit(100) * ratio(F.col("sum_kwh_at_charging_stations"),
-                                         F.col("renewable_power_kwh")), 4)
+        round_half_up(ratio(F.lit(100) * F.col("sum_kwh_at_charging_stations"),
+                            F.col("renewable_power_kwh")), 4)
         .alias("percentage_of_totals"))
         .orderBy(F.desc_nulls_first("percentage_renewable_energy"),
                  F.asc_nulls_first("region_name")))

@@ -8,6 +8,9 @@ and a -1 row for one that stopped being one (a late sample can split or join
 a session).  The sink is append-only; the arrivals are the (EVSE, time)
 pairs whose deltas sum to a positive number.
 
+A sample older than what the state holds is reported with a 0 row.  The arrivals
+of those few EVSEs are found anew from the landed rows when the sink is read.
+
 Python runs here, per EVSE group and Arrow batch, because the state update is
 an ordered merge that no built-in streaming operator expresses.
 """
@@ -26,6 +29,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
 
 from chargewell.functions.codes import OCCUPIED
 from chargewell.functions.time import poll_time
+from chargewell.operators.samples import arrivals, status_samples
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -62,17 +66,19 @@ def _update(lateness_us: int):
             for t, o, a in zip(ts, occ, arr):
                 samples[int(t)] = [bool(o), bool(a)]
         first_kept = min(samples) if samples else None
+        late: list[int] = []
         for pdf in batches:
             for t, o in zip(pdf["ts_us"].tolist(), pdf["occupied"].tolist()):
                 t = int(t)
                 if anchored and first_kept is not None and t < first_kept:
-                    continue  # older than the retained window: its successor's flag is final
+                    late.append(t)  # older than the retained window
+                    continue
                 if t in samples:
                     samples[t][0] = samples[t][0] or bool(o)
                 else:
                     samples[t] = [bool(o), False]
         order = sorted(samples)
-        out_t, out_d = [], []
+        out_t, out_d = late, [0] * len(late)
         prev_occ = None
         for i, t in enumerate(order):
             occ, was = samples[t]
@@ -116,8 +122,13 @@ def start_arrivals(rows: DataFrame, sink: str, checkpoint: str,
             .trigger(availableNow=True).start(sink))
 
 
-def read_arrivals(spark: SparkSession, sink: str) -> DataFrame:
-    """Arrivals landed in the sink: (evse_id, arrival_time)."""
-    return (spark.read.parquet(sink).groupBy("evse_id", "arrival_us")
-            .agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
-            .select("evse_id", F.timestamp_micros("arrival_us").alias("arrival_time")))
+def read_arrivals(spark: SparkSession, sink: str, landed: DataFrame) -> DataFrame:
+    """Arrivals (evse_id, arrival_time) in the sink, corrected from the status
+    rows ``landed`` for EVSEs that had samples older than the state."""
+    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+    late = rows.where("delta = 0").select("evse_id").distinct()
+    on_time = (rows.join(late, "evse_id", "left_anti").groupBy("evse_id", "arrival_us")
+               .agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
+               .select("evse_id", F.timestamp_micros("arrival_us").alias("arrival_time")))
+    again = landed.join(late.withColumnRenamed("evse_id", "EvseID"), "EvseID", "left_semi")
+    return on_time.unionByName(arrivals(status_samples(again)).select("evse_id", "arrival_time"))

@@ -51,9 +51,11 @@ def test_radius_join_equals_cross_product(spark):
     pts += [(60, None, 47.0), (61, 8.0, None), (62, 8.0, 47.0), (63, 8.0, 47.0)]  # odd rows: NULLs, a shared spot
     evs = [(f"E{i}", 7.5 + rnd.random() * 1.5, 46.5 + rnd.random() * 1.0) for i in range(400)]
     evs += [("E_dup_a", 8.0, 47.0), ("E_dup_b", 8.0, 47.0), ("E_null", None, None)]
+    evs += [("E_pole", 8.0, 90.0), ("E_far", 200.0, 47.0), ("E_line", -179.99, 47.0)]
+    pts += [(64, 179.99, 47.0), (65, 100.0, 89.97)]  # across the antimeridian, beside the pole
     small = spark.createDataFrame(pts, "nr_measuring_point long, longitude double, latitude double")
     large = spark.createDataFrame(evs, "evse_id string, longitude double, latitude double")
-    fast = within_radius(small, large, 10.0, broadcast_row_limit=0)
+    fast = within_radius(small, large, 10.0)
     got = sorted((r.nr_measuring_point, r.evse_id, round(r.distance_km, 9)) for r in fast.collect())
     s = small.where("longitude is not null and latitude is not null").withColumnsRenamed({"longitude": "a", "latitude": "b"})
     l = large.where("longitude is not null and latitude is not null").withColumnsRenamed({"longitude": "c", "latitude": "d"})
@@ -61,6 +63,7 @@ def test_radius_join_equals_cross_product(spark):
              .where("distance_km <= 10"))
     want = sorted((r.nr_measuring_point, r.evse_id, round(r.distance_km, 9)) for r in brute.collect())
     assert got == want and len(got) > 100
+    assert {(64, "E_line"), (65, "E_pole")} <= {g[:2] for g in got}
 
 
 def test_radius_join_plan_has_no_cartesian_product(spark):

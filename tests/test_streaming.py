@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from chargewell import jobs
 from chargewell.operators.samples import arrivals, daily_activity, status_samples
 from chargewell.sources import feeds
 from chargewell.streaming import arrivals as stream_arrivals
 from chargewell.streaming import ingest, occupancy
+from tests.conftest import lake
 from tests.helpers import STATUS_DDL, stamp
 
 
@@ -53,14 +55,16 @@ def test_daily_occupancy_counts_late_polls(spark, scratch_dir):
         _rows([("E1", "Occupied", stamp("2024-04-01", "12:00")),      # lands after a later poll
                ("E1", "Occupied", stamp("2024-04-01", "11:00")),      # repeated row
                ("E2", "Occupied", stamp("2024-04-02", "09:00"))]),
-        _rows([("E1", "Occupied", stamp("2024-04-04", "10:00")), ("E2", None, stamp("2024-04-04", "10:00"))]),
+        _rows([("E1", "Occupied", stamp("2024-04-04", "10:00")), ("E2", None, stamp("2024-04-04", "10:00")),
+               ("E1", "Occupied", stamp("2099-01-01", "00:00"))]),    # a stamp far in the future
+        _rows([("E2", "Occupied", stamp("2024-04-01", "13:00"))]),    # days after its day was reported
     ]
     for step in steps:
         _land(spark, step, STATUS_DDL, landing)
         stream = occupancy.status_stream(spark, landing)
         occupancy.start_daily_occupancy(stream, sink, ckpt).awaitTermination()
     landed = spark.read.schema(STATUS_DDL).parquet(landing)
-    got = sorted(tuple(r) for r in occupancy.closed_and_open_days(spark, sink, landed).collect())
+    got = sorted(tuple(r) for r in occupancy.read_daily_occupancy(spark, sink).collect())
     want = sorted((r.evse_id, r.date, r.day_occupancy)
                   for r in daily_activity(status_samples(landed)).collect())
     assert got == want
@@ -81,8 +85,28 @@ def test_arrivals_corrected_by_late_samples(spark, scratch_dir):
         _land(spark, step, STATUS_DDL, landing)
         stream = occupancy.status_stream(spark, landing)
         stream_arrivals.start_arrivals(stream, sink, ckpt).awaitTermination()
-    got = sorted((r.evse_id, r.arrival_time) for r in stream_arrivals.read_arrivals(spark, sink).collect())
     landed = spark.read.schema(STATUS_DDL).parquet(landing)
+    got = sorted((r.evse_id, r.arrival_time) for r in stream_arrivals.read_arrivals(spark, sink, landed).collect())
     want = sorted((r.evse_id, r.arrival_time) for r in arrivals(status_samples(landed)).collect())
     assert got == want
     assert ("E1", dt.datetime(2024, 4, 1, 9, 0)) in got and ("E1", dt.datetime(2024, 4, 1, 10, 0)) not in got
+
+
+def test_arrivals_of_samples_older_than_the_state(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    for step in ([("E1", "Occupied", stamp("2024-04-01", "10:00")), ("E1", "Available", stamp("2024-04-05", "10:00"))],
+                 [("E1", "Occupied", stamp("2024-04-02", "10:00")), ("E1", "Available", stamp("2024-04-01", "11:00"))],
+                 [("E1", "Occupied", stamp("2024-03-30", "10:00")), ("E1", "Available", stamp("2024-03-30", "11:00"))]):
+        _land(spark, _rows(step), STATUS_DDL, landing)
+        stream_arrivals.start_arrivals(occupancy.status_stream(spark, landing), sink, ckpt).awaitTermination()
+    landed = spark.read.schema(STATUS_DDL).parquet(landing)
+    got = sorted(r.arrival_time for r in stream_arrivals.read_arrivals(spark, sink, landed).collect())
+    assert got == [dt.datetime(2024, 3, 30, 10), dt.datetime(2024, 4, 1, 10), dt.datetime(2024, 4, 2, 10)]
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, scratch_dir):
+    one, parts = lake("sf0.001"), os.path.join(scratch_dir, "lake")
+    for table in ("status_history", "status_snapshots"):
+        spark.read.parquet(f"{one}/{table}.parquet").repartition(3).write.parquet(f"{parts}/{table}.parquet")
+    for job in (jobs.stream_status_ingest, jobs.stream_daily_occupancy, jobs.stream_arrivals):
+        assert sorted(map(str, job(spark, parts).collect())) == sorted(map(str, job(spark, one).collect()))
