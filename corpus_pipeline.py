@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chargewell.lake import Lake
 from chargewell.llm import language, near_duplicates, queries, secrets
@@ -40,7 +41,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataF
 
 def without_secrets(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Replaces credentials that look live; every document stays."""
-    return secrets.without_secrets(docs)
+    return secrets.without_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
