@@ -80,6 +80,7 @@ def _packed(tokenizer: str, capacity: int, with_ids: bool) -> Callable:
                 out.clear()
         for pieces in _joined([p for c in sorted(waiting) for p in waiting[c]], capacity):
             close(pieces)
+        encoder(tokenizer).forget()
         if out:
             yield _batch(out, with_ids)
     return pack

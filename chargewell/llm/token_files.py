@@ -77,6 +77,7 @@ def _writer(tokenizer: str, folder: str) -> Callable:
                     out.write(ids.tobytes())
                     offsets.append(offsets[-1] + len(ids))
                     docs.append(MISSING if doc is None else doc)
+        encoder(tokenizer).forget()
         with store.open_output_stream(f"{draft}.idx") as out:
             out.write(np.array(offsets + docs, "<i8").tobytes())
         for kind in ("bin", "idx"):

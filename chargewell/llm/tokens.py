@@ -17,7 +17,7 @@ _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 _PARTS = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?=[{_MARKS}])|[{_MARKS}]+(?=[{_LETTERS}])|.+", re.DOTALL)
 _WORD = re.compile(f"[{_LETTERS}]{{1,63}}")
 _TANGLED = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")  # a space that belongs to a longer run
-_MOST_KNOWN = 1 << 19
+_MOST_KNOWN = 1 << 18
 
 
 class _Known(dict):
@@ -79,6 +79,11 @@ class Encoder:
             ids = [self.known[first], *map(self.after_space.__getitem__, rest)]
         return np.frombuffer(b"".join(ids) + end.to_bytes(4, "little"), "<u4")
 
+    def forget(self) -> None:
+        """Free the memory of known pieces, for what the worker does next."""
+        self.known.clear()
+        self.after_space.clear()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
