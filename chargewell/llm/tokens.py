@@ -15,7 +15,7 @@ _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A word followed by ASCII punctuation, or the rest.  Apostrophes stay, as they can belong to the word.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 _PARTS = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?=[{_MARKS}])|[{_MARKS}]+(?=[{_LETTERS}])|.+", re.DOTALL)
-_WORD = re.compile(f"[{_LETTERS}]{{1,63}}")
+_WORD = re.compile(f"([{_LETTERS}]{{1,63}})([{_MARKS}]*)")
 _TANGLED = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")  # a space that belongs to a longer run
 _MOST_KNOWN = 1 << 18
 
@@ -38,9 +38,14 @@ class _Known(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _MOST_KNOWN:
             self.clear()
-        if _WORD.fullmatch(piece):
-            ids = array("I", [t.id for t in self.model.tokenize(self.lead + piece.translate(self.letters))]).tobytes()
-            self[piece] = ids
+        if plain := _WORD.fullmatch(piece):
+            word, marks = plain.groups()
+            if marks:
+                ids = self[word] + self.parts[marks]
+            else:
+                ids = array("I", [t.id for t in self.model.tokenize(self.lead + word.translate(self.letters))]).tobytes()
+            if len(piece) < 64:
+                self[piece] = ids
             return ids
         whole = self.before + piece
         parts = [part for run in _PIECES.findall(whole) for part in _PARTS.findall(run)]
