@@ -9,7 +9,7 @@ folder and return the rows read back from it.
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
 from chargewell.operators.stats import (describe_numeric, profile_columns,
                                         sorted_domains, value_counts)
-from chargewell.plans import coverage, energy, occupancy, quality, views
+from chargewell.plans import coverage, energy, occupancy, patterns, quality, views
 from chargewell.plans import warehouse as wh
 from chargewell.sources import feeds, sinks, text
 
@@ -718,3 +718,48 @@ def ingest_measuring_sites(spark: SparkSession, lake_dir: str) -> DataFrame:
 def ingest_power_plants(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The plant register of a lake table with decoded categories and start year."""
     return _lakehouse(spark, lake_dir).plants_lake
+
+
+# ====================================================================== usage patterns
+
+def charging_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every charging session with its start, end, minutes and estimated energy."""
+    lh = _lakehouse(spark, lake_dir)
+    return patterns.charging_sessions(lh.samples, lh.power)
+
+
+def weekly_load_profile(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """When charge points are busy: occupancy and load per canton and hour of the week."""
+    lh = _lakehouse(spark, lake_dir)
+    return patterns.weekly_load_profile(lh.samples, lh.evse_canton, lh.power)
+
+
+def charging_capacity_per_vehicle(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where chargers lag behind the electric fleet, by canton and region."""
+    lh = _lakehouse(spark, lake_dir)
+    return patterns.charging_capacity_per_vehicle(lh.evse, lh.evse_canton, lh.cars, lh.regions)
+
+
+# ====================================================================== named views
+
+#: The dashboard's views; each bears the name of the job whose rows it shows.
+DASHBOARD_VIEWS = [
+    daily_average_charging_stations_occupancy, sum_charging_stations_occupancy,
+    daily_sum_charging_stations_occupancy, canton_sum_charging_stations_occupancy,
+    region_sum_charging_stations_occupancy, regions_renewable_energy_sources_kw_capacity,
+    regions_renewable_charging_shares, cantons_renewable_charging_shares, cantons_used_renewable_power,
+]
+
+
+def publish_dashboard_views(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Store the dashboard's views and register them in the session under their
+    names, for use in SQL; returns each view's name, columns and row count."""
+    warehouse = Warehouse.for_lake(spark, lake_dir)
+    listed = []
+    for job in DASHBOARD_VIEWS:
+        name = job.__name__
+        warehouse.replace(f"views/{name}", job(spark, lake_dir)).createOrReplaceTempView(name)
+        view = spark.table(name)
+        listed.append(view.agg(F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"),
+                               F.count("*").alias("n_rows")))
+    return reduce(DataFrame.union, listed)
