@@ -38,10 +38,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> None:
 
     A document's ids are those of its whole text by the tokenizers file
     ``tokenizer`` and the end id 2; NULL is an empty text.  Rows that repeat a
-    doc_id stay side by side, by text; a missing doc_id comes first.  Other
+    doc_id stay side by side, by a hash of their text; a missing doc_id comes first.  Other
     columns are ignored.  A task that runs again replaces its files in one step.
     """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text"), "text"]
+    # Spark samples the range keys to the driver, so whole texts aren't among them
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order[:2]).sortWithinPartitions(*order)
     sizes = ordered.mapInArrow(_writer(tokenizer, folder), "part int, documents long, ids long, kind string")
     sizes.write.parquet(f"{folder}/sizes")
     before = F.sum("ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
