@@ -16,8 +16,9 @@ _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", "!-&(-/:-@\\[-`{-~"
 _PARTS = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?=[{_MARKS}])|[{_MARKS}]+(?=[{_LETTERS}])|.+", re.DOTALL)
 _WORD = re.compile(f"([{_LETTERS}]{{1,63}})([{_MARKS}]*)")
+_LINES = re.compile(f"([{_LETTERS}]{{1,63}}[{_MARKS}]*)\n([{_LETTERS}]{{1,63}}[{_MARKS}]*)")  # two words around a line's end
 _TANGLED = re.compile(f"[{_SPACE}] (?:[{_SPACE}]|\\Z)")  # a space that belongs to a longer run
-_MOST_KNOWN = 1 << 18
+_MOST_KNOWN = 1 << 19
 
 
 class _Known(dict):
@@ -47,6 +48,8 @@ class _Known(dict):
             if len(piece) < 64:
                 self[piece] = ids
             return ids
+        if lines := _LINES.fullmatch(piece):  # rarely seen again, so only its words are kept
+            return self[lines[1]] + self.parts["\n"] + self.parts[lines[2]]
         whole = self.before + piece
         parts = [part for run in _PIECES.findall(whole) for part in _PARTS.findall(run)]
         if len(parts) > 1:
