@@ -22,7 +22,7 @@ from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
 from chargewell.operators.stats import (describe_numeric, profile_columns,
                                         sorted_domains, value_counts)
-from chargewell.plans import coverage, energy, occupancy, patterns, quality, views
+from chargewell.plans import coverage, energy, occupancy, patterns, quality, stations, views
 from chargewell.plans import warehouse as wh
 from chargewell.sources import feeds, sinks, text
 
@@ -674,6 +674,15 @@ def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
     return stream_arr.read_arrivals(spark, sink, lh.history)
 
 
+def stream_station_availability(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Stream status rows into each station's number of free and occupied charge points."""
+    from chargewell.streaming import availability
+    lh = _lakehouse(spark, lake_dir)
+    sink, checkpoint = _stream_paths(lh, "station_availability")
+    availability.start_station_availability(_history_stream(spark, lh), lh.evse_lake, sink, checkpoint).awaitTermination()
+    return availability.read_station_availability(spark, sink, lh.evse_lake)
+
+
 def _landed(lh: Lakehouse, table: str) -> tuple[str, str | None]:
     """Where to stream a table from: its own folder, or the lake's folder and the
     file's name if the table is a single file."""
@@ -740,6 +749,29 @@ def charging_capacity_per_vehicle(spark: SparkSession, lake_dir: str) -> DataFra
     return patterns.charging_capacity_per_vehicle(lh.evse, lh.evse_canton, lh.cars, lh.regions)
 
 
+def station_full_times(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How often an arriving driver finds no free charge point, per station."""
+    lh = _lakehouse(spark, lake_dir)
+    return stations.station_full_times(lh.history, lh.evse_lake)
+
+
+def road_charging_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Busy roads without chargers nearby: every measuring point's nearest station."""
+    lh = _lakehouse(spark, lake_dir)
+    return stations.road_charging_gaps(lh.traffic_points, lh.evse_points)
+
+
+def evse_history(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Which operator, station, address and power each EVSE had, and when.
+
+    New master files are merged into the stored listings of their dates only.
+    """
+    lh = _lakehouse(spark, lake_dir)
+    listings = lh.warehouse.appended("evse_listings", lh.lake.path("evse_master"), feeds.dated_evse_listings,
+                                     feeds.merge_evse_listings, partition_by="listed")
+    return stations.evse_history(listings)
+
+
 # ====================================================================== named views
 
 #: The dashboard's views; each bears the name of the job whose rows it shows.

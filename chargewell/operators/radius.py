@@ -23,7 +23,8 @@ _MARGIN = 1.0001  # for rounding
 _CELL = ["_cx", "_cy", "_cz"]
 
 
-def _cells(longitude: str, latitude: str, width_km: float) -> list[Column]:
+def cells(longitude: str, latitude: str, width_km: float) -> list[Column]:
+    """The position's cell in the grid of cubes ``width_km`` wide."""
     lon, lat = F.radians(longitude), F.radians(latitude)
     return [F.floor(axis * F.lit(EARTH_RADIUS_KM / width_km))
             for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
@@ -42,7 +43,7 @@ def within_radius(small: DataFrame, large: DataFrame, radius_km: float,
     def placed(side: DataFrame, position: tuple[str, str], lon: str, lat: str) -> DataFrame:
         side = side.where(F.col(position[0]).isNotNull() & F.col(position[1]).isNotNull())
         return (side.withColumnsRenamed({position[0]: lon, position[1]: lat})
-                .withColumns(dict(zip(_CELL, _cells(lon, lat, radius_km * _MARGIN)))))
+                .withColumns(dict(zip(_CELL, cells(lon, lat, radius_km * _MARGIN)))))
 
     expanded = placed(small, small_pos, "_s_lon", "_s_lat")
     for axis in _CELL:

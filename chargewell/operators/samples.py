@@ -20,7 +20,7 @@ Layout of the work, chosen so that no single task holds an unbounded group:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargewell.functions.codes import OCCUPIED
@@ -49,6 +49,21 @@ def status_samples(history: DataFrame) -> DataFrame:
             .agg(F.bool_or("is_occupied").alias("occupied")))
 
 
+def combined_status() -> Column:
+    """The status of one (EVSE, time) with several rows: ``Occupied`` if any says
+    so, else the smallest in binary text order.  Combining results again in any
+    order gives the same."""
+    return (F.when(F.bool_or(F.col("status") == F.lit(OCCUPIED)), F.lit(OCCUPIED))
+            .otherwise(F.min("status")).alias("status"))
+
+
+def status_readings(history: DataFrame) -> DataFrame:
+    """Complete status rows as (evse_id, ts, status); works on batch and stream."""
+    return (history.select(F.col("EvseID").alias("evse_id"), poll_time(F.col("datetime")).alias("ts"),
+                           F.col("EVSEStatus").alias("status"))
+            .dropna())
+
+
 def date_layout(rows: DataFrame) -> DataFrame:
     """Rows with ``date`` and ``evse_id`` laid out for a write partitioned by date.
 

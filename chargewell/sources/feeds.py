@@ -135,6 +135,32 @@ def latest_evse_listing(pages: DataFrame) -> DataFrame:
                     first_facility_power(F.col("r.ChargingFacilities")).alias("power")))
 
 
+def dated_evse_listings(pages: DataFrame) -> DataFrame:
+    """One row per EvseID and listing date, which the file's name tells.
+
+    Of several records of one date the one ``latest_evse_listing`` would keep
+    counts; its ``place`` is kept so that later files can be merged in.
+    """
+    stamp = F.regexp_extract("source_file", "evse_data_([0-9]{8})", 1)
+    records = (evse_master_records(pages)
+               .withColumn("listed", F.try_to_timestamp(stamp, F.lit("yyyyMMdd")).cast("date"))
+               .where(F.col("EvseID").isNotNull() & F.col("listed").isNotNull())
+               .withColumn("power", first_facility_power(F.col("ChargingFacilities")))
+               .withColumn("place", F.struct("source_file", "block_pos", "rec_pos")))
+    return _last_listings(records)
+
+
+def merge_evse_listings(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Listings of both sides; merging the same files again changes nothing."""
+    return _last_listings(existing.unionByName(new))
+
+
+def _last_listings(records: DataFrame) -> DataFrame:
+    values = F.struct("OperatorID", "OperatorName", "ChargingStationId", "City", "PostalCode", "Street", "power", "place")
+    return (records.groupBy("EvseID", "listed").agg(F.max_by(values, "place").alias("r"))
+            .select("EvseID", "listed", "r.*"))
+
+
 def station_positions(features: DataFrame) -> DataFrame:
     """GeoJSON features -> one position per charging station.
 
