@@ -56,7 +56,8 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = False) -
     before it), n_tokens, ids_crc32, and its ids with ``with_ids``."""
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     parts = spark.read.parquet(f"{folder}/parts").select("part", "base", "kind")
-    return parts.repartition("part").mapInArrow(_reader(folder, with_ids), schema)
+    # a number of partitions that is asked for stays, though the rows that name the parts are tiny
+    return parts.repartitionByRange(max(1, parts.count()), "part").mapInArrow(_reader(folder, with_ids), schema)
 
 
 def _place(folder: str) -> tuple[fs.FileSystem, str]:
