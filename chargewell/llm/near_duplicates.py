@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from chargewell.llm import words
 from chargewell.llm.components import connected_components
-from chargewell.llm.storage import ROW, KeyFilter, numbered, stored
+from chargewell.llm.storage import ROW, KeyFilter, stored, stored_rows
 
 BANDS, BAND_ROWS = 40, 4
 REGISTERS = BANDS * BAND_ROWS
@@ -56,8 +56,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, similarit
     ignored, except a row number that ``numbered`` added, which is returned.
     """
     extra = [ROW] if ROW in docs.columns else []
-    docs = numbered(docs)
-    rows = docs.select(ROW, "doc_id", "text")
+    rows = stored_rows(docs, "doc_id", "text").select(ROW, "doc_id", "text")
     sketches = stored(rows.mapInArrow(
         _sketches(words_per_shingle),
         f"{ROW} long, doc_id long, n_shingles long, same long, registers binary"), "sketches")
@@ -75,7 +74,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, similarit
     groups = connected_components(near)
     # full sets of the documents in candidate groups only
     needed = KeyFilter(groups.select(F.xxhash64("node").alias("key")), "key")
-    sets = (docs.select(ROW, F.xxhash64(ROW).alias("key"), "text")
+    sets = (rows.select(ROW, F.xxhash64(ROW).alias("key"), "text")
             .mapInArrow(_sets(words_per_shingle, needed), "node long, shingles binary"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     full = (groups.join(sizes, "component").withColumnRenamed("component", "grp").join(sets, "node")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewell.llm.spans import matches, placed, redacted, span_list
-from chargewell.llm.storage import ROW, numbered, stored
+from chargewell.llm.storage import ROW, numbered, stored, stored_rows
 
 #: Pattern and group of the value.  Keywords count in either case.  The last kind
 #: is a guess: long runs that mix digits, small and capital letters.
@@ -63,7 +63,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
 def without_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """``docs`` with every live-looking value replaced by ``<secret>``; all rows
     and columns stay, and texts without such values are unchanged."""
-    rows = numbered(docs)
+    rows = stored_rows(docs)
     found = secret_spans(rows, owner, repository).where("n_live > 0").select(ROW, "live")
     text = F.when(F.col("live").isNull(), F.col("text")).otherwise(redacted("text", "live"))
     return rows.join(found, ROW, "left").withColumn("text", text).select(*docs.columns)

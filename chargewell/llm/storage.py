@@ -27,11 +27,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a row number in column ROW, the same on every read of the
-    same files.  It tells apart rows whose ids are missing or repeated."""
+    """``docs`` with a row number in column ROW, which tells apart rows whose ids
+    are missing or repeated.  It holds for one read: the next may split the same
+    files otherwise, as when executors come or go, and number their rows anew."""
     return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
+def stored_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs``, or all, with a row number in column ROW that is
+    stored with them and so the same on every read."""
+    return docs if ROW in docs.columns else stored(numbered(docs.select(*(columns or docs.columns))), "rows")
+
+
 class KeyFilter:
     """A fixed-size bitmap of 64-bit keys: may let a few others through, never
     loses one.  At most 2**(bits-6) words reach the driver, whatever the input.

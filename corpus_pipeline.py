@@ -15,7 +15,7 @@ from chargewell.lake import Lake
 from chargewell.llm import language, near_duplicates, queries, secrets
 from chargewell.llm.decontaminate import contamination
 from chargewell.llm.packing import packed_sequences
-from chargewell.llm.storage import ROW, numbered
+from chargewell.llm.storage import ROW, stored_rows
 from chargewell.session import checkpoint_root
 
 
@@ -27,14 +27,14 @@ def known_language(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataF
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    rows = numbered(docs)
+    rows = stored_rows(docs)
     dropped = near_duplicates.near_duplicate_groups(rows).where("not kept")
     return rows.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
     """Drops documents of which 5 % or more are benchmark passages."""
-    rows = numbered(docs)
+    rows = stored_rows(docs)
     dropped = contamination(rows, Lake(spark, lake_dir).table("benchmark")).where("contaminated")
     return rows.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
 

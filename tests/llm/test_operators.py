@@ -188,3 +188,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     twice = table(spark, texts[:20]).union(table(spark, texts[:20]))
     assert near_duplicate_groups(twice).where("kept").count() == near_duplicate_groups(table(spark, texts[:20])).where("kept").count()
     assert near_duplicate_groups(twice.limit(0)).count() == 0
+
+
+def test_rows_keep_their_numbers_when_files_are_split_otherwise(spark, scratch_dir):
+    texts = [f"{'long ' * i}API_KEY: 9f8e7d6c5b4a3928{i}" if i % 3 else f"{'plain ' * i}text" for i in range(40)]
+    table(spark, texts).repartitionByRange(8, "doc_id").write.parquet(f"{scratch_dir}/docs")
+    clean = without_secrets(spark.read.parquet(f"{scratch_dir}/docs"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")  # all files in one partition from now on
+    try:
+        assert all(r.text.endswith("<secret>" if r.doc_id % 3 else "text") for r in clean.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
