@@ -175,6 +175,13 @@ def test_passages_of_over_fifty_words(spark):
     assert repeated_passages(table(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_a_long_passage_hides_none_after_it(spark):
+    long, short = prose(21, 600), prose(22, 60)
+    texts = [long + prose(23 + i, 100) + short for i in range(2)]
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.start, r.end, r.other_start) for r in found} == {(0, 600, 0), (700, 760, 700)}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     chance = random.Random(5)
     base, texts = prose(3, 90), []
