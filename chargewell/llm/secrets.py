@@ -2,7 +2,8 @@
 
 Candidates are found by pattern.  Over the whole corpus, the hashes of their
 values are counted by distinct repositories and owners: a value that many owners
-have is an example from a manual, one that a single owner has looks live.
+or very many repositories have is an example from a manual, one that a few have
+looks live.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ KINDS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0),
     "mixed": (r"(?<![A-Za-z0-9])(?=[A-Z0-9]*+[a-z])(?=[a-z0-9]*+[A-Z])(?:[A-Za-z]*+[0-9]){3}[A-Za-z0-9]{21,}+", 0),
 }
-LIVE_OWNERS = 1
+#: The most owners and repositories of a value that looks live.
+LIVE_OWNERS, LIVE_REPOSITORIES = 2, 100
 
 
 def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
@@ -47,8 +49,9 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     base = F.expr("filter(spans, s -> s.kind < 3)")
     added = F.expr("filter(spans, s -> s.kind = 3 and s.live and not exists(base, b -> b.start < s.end and s.start < b.end))")
     count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
+    looks_live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = (spans.join(owners, "value")
-              .groupBy(ROW).agg(F.collect_list(F.struct("kind", "start", "end", (F.col("owners") <= LIVE_OWNERS).alias("live"))).alias("spans"))
+              .groupBy(ROW).agg(F.collect_list(F.struct("kind", "start", "end", looks_live.alias("live"))).alias("spans"))
               .withColumn("base", base).withColumn("spans", F.concat("base", added)))
     names, order = list(KINDS), ["start", "kind", "end"]
     live = F.expr("transform(filter(spans, s -> s.live), s -> struct(s.start as start, s.end as end, '<secret>' as label))")

@@ -147,6 +147,12 @@ def test_secrets_equal_plain_matching_and_owners_decide(spark):
     assert clean[0] == texts[0] and clean[6] == "é🙂 <secret> z" and [clean[i] for i in range(len(texts) - len(ODD), len(texts))] == ODD
 
 
+def test_secrets_of_few_owners_and_repositories_are_live(spark):
+    texts = ["token = twoowners1"] * 2 + ["token = onehotowner"] * 101  # made up
+    owners = spark.createDataFrame([(i, t, f"s{min(i, 1)}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in secret_spans(owners).where("n_live > 0").collect()} == {0, 1}
+
+
 def test_personal_data_equals_plain_matching(spark):
     texts = ["mail a.b@c.example.org, x@y", "a@b.com_x@y.org @z.org", "a@b.c@d.e", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4 9999999999999.1.1.1",
              "4111 1111 1111 1111 and 4111-1111-1111-1112", "4111 1111 1111 1111 1111 1111", "+41 (0)44 123-45-67. +1 23", "5 4111111111111111",
