@@ -67,19 +67,21 @@ class Encoder:
     (byte-level and word-end BPE).
 
     A text is cut at those places and each distinct piece is encoded once per
-    worker, which is several times faster and gives the same ids.  Strings of
-    special tokens in a text are ordinary text.
+    worker, which is several times faster and gives the same ids.  A text that
+    holds one of the file's added tokens, such as ``<|endoftext|>``, is encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = _Known(self.tokenizer, "")
         self.after_space = _Known(self.tokenizer, " ", self.known)
 
     def encode(self, text: str | None, end: int) -> np.ndarray:
         """Ids of ``text`` (NULL is empty) and the id ``end``, as 32-bit integers."""
         text = text or ""
+        if any(token in text for token in self.added):
+            return np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, end], "<u4")
         if _TANGLED.search(text):
             ids = map(self.known.__getitem__, _PIECES.findall(text))
         else:

@@ -32,7 +32,8 @@ def prose(seed: int, count: int, known: int = 4000) -> list[str]:
     return [f"w{chance.randrange(known)}" for _ in range(count)]
 
 
-ODD = [None, "", "   ", "one", "one", "two words", "x" * 50_000, "é " * 3000, "a\t b\n\n  c ", "İß 中文 🙂", "tab\ttab"]
+ODD = [None, "", "   ", "one", "one", "two words", "x" * 50_000, "é " * 3000, "a\t b\n\n  c ", "İß 中文 🙂", "tab\ttab",
+       "a b <|endoftext|> c", "it<|startoftext|>s  <|endoftext|>"]
 
 
 def table(spark, texts, **more):
