@@ -34,12 +34,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, least_percent: int = 5)
     beyond ASCII.  An item of fewer words than WINDOW is one window; items and
     documents without words (NULL, empty) match nothing.  Rows that repeat a
     doc_id are judged each for itself; item_ids that repeat count once, and a
-    missing item_id is left out of the list.  Other columns are ignored, except
+    missing item_id is left out of the list, though its passages count.  Other columns are ignored, except
     a row number that ``numbered`` added, which is returned.
     """
     extra = [ROW] if ROW in docs.columns else []
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), "text").mapInArrow(
-        _item_windows, "item string, size int, print long, window long"), "benchmark").where("item is not null").distinct()
+        _item_windows, "item string, size int, print long, window long"), "benchmark").distinct()
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())  # WINDOW of them at most
     known = KeyFilter(items, "print")
     seen = stored(numbered(docs).select(ROW, "doc_id", "text").mapInArrow(

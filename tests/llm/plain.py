@@ -32,7 +32,7 @@ def contamination(docs: list[tuple], items: list[tuple]) -> list[tuple]:
     for item, text in items:
         w = word.findall(folded(text))
         for i in range(max(1, len(w) - 12) if w else 0):
-            windows[tuple(w[i:i + 13])].add(str(item))
+            windows[tuple(w[i:i + 13])] |= set() if item is None else {str(item)}
     sizes = {len(w) for w in windows}
     out = []
     for doc, text in docs:

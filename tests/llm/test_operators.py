@@ -68,9 +68,9 @@ def test_search_equals_brute_force(spark):
 
 def test_contamination_equals_plain_matching(spark):
     items = [(i, " ".join(prose(100 + i, 30))) for i in range(12)]
-    items += [(12, " ".join(prose(100, 30)).upper()), (13, "short one here"), (14, None), (15, ""), (16, "solo")]
+    items += [(12, " ".join(prose(100, 30)).upper()), (13, "short one here"), (14, None), (15, ""), (16, "solo"), (None, "an item without id")]
     texts = [" ".join(prose(i, 80) + (items[i % 12][1].split()[i % 5:i % 5 + 10 + i % 9]) + prose(i + 50, 40)) for i in range(40)]
-    texts += [*ODD, "a short, one -- here!", items[3][1] * 3, "Solo"]
+    texts += [*ODD, "a short, one -- here!", "an item without id", items[3][1] * 3, "Solo"]
     bench = spark.createDataFrame(items, "item_id long, text string").withColumn("window", F.lit(1))
     got = rows(contamination(table(spark, texts), bench).drop("item_ids"))
     want = plain.contamination(list(enumerate(texts)), items)
