@@ -20,8 +20,12 @@ from chargewell.session import checkpoint_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Drops documents without a letter, whose language can't be told."""
-    judged = language.identified(docs, language.learn_languages(docs), docs.columns)
+    """Drops documents without a letter, whose language can't be told.  Where no
+    document has a lang to learn from, all others stay too."""
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    judged = language.identified(docs, model, docs.columns)
     return judged.where(judged.lang_pred != language.UNKNOWN).select(*docs.columns)
 
 

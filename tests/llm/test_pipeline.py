@@ -18,3 +18,8 @@ def test_stages_on_odd_documents(spark, scratch_dir):
             assert docs.dtypes == columns and 0.8 * left < docs.count() <= left
             left = docs.count()
     assert docs.select("doc_id").distinct().count() <= left <= docs.where("start = 0").count()
+
+
+def test_documents_without_any_language_label_stay(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 + 3", None), (3, None, None), (4, "中文", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, scratch_dir).collect()} == {1, 4}
