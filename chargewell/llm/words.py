@@ -78,6 +78,15 @@ def runs(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def long_runs(words: np.ndarray, n: int) -> np.ndarray:
+    """As ``runs``, for any ``n`` up to the number of words: each run is hashed from
+    two of half its length or more."""
+    size = 1
+    while 2 * size <= n:
+        words, size = mix(words[:-size] * _PLACE[0] + words[size:] * _PLACE[1]), 2 * size
+    return mix(words[:len(words) - n + size] * _PLACE[0] + words[n - size:] * _PLACE[1])
+
+
 def shingles(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Every text's ``n``-word shingles and where they begin; a text of fewer
     words has its whole sequence as one, a text without words none."""

@@ -189,6 +189,15 @@ def test_a_long_passage_hides_none_after_it(spark):
     assert {(r.start, r.end, r.other_start) for r in found} == {(0, 600, 0), (700, 760, 700)}
 
 
+def test_passages_whose_parts_occur_earlier(spark):
+    passage, other = prose(31, 55), prose(32, 70)
+    texts = [prose(33, 30) + passage[:40] + prose(34, 30), prose(35, 30) + passage[15:] + prose(36, 30),
+             prose(37, 20) + passage + prose(38, 20), prose(39, 10) + passage + prose(40, 50),
+             other[20:50] + prose(41, 99) + other, prose(42, 9) + other]  # a part twice
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.other_doc_id, r.other_start) for r in found) == [(3, 10, 65, 2, 20), (5, 9, 79, 4, 129)]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     chance = random.Random(5)
     base, texts = prose(3, 90), []
