@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewell.lake import Lake
-from chargewell.llm import (decontaminate, language, near_duplicates, nearest, packing, personal_data,
+from chargewell.llm import (decontaminate, language, merges, near_duplicates, nearest, packing, personal_data,
                             repeated_passages, secrets, token_files, url_rules)
 from chargewell.session import checkpoint_root
 
@@ -76,3 +76,11 @@ def document_personal_data(spark: SparkSession, lake_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and which one of each to keep."""
     return near_duplicates.near_duplicate_groups(Lake(spark, lake_dir).table("documents"))
+
+
+def encoded_documents(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    coded = merges.encoded_documents(Lake(spark, lake_dir).table("documents"), tokenizer_file("word_bpe_49k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import math
 import re
 from collections import defaultdict
@@ -105,3 +106,52 @@ def groups(docs: list[tuple]) -> list[tuple]:
                 x, y = sorted((top(a), top(b)))
                 part[y] = x
     return [(doc, len(own), top(doc), doc == top(doc)) for doc, own in sets.items()]
+
+
+def negatives(vectors: list[tuple], is_anchor) -> list[tuple]:
+    """Needs distinct vec_ids."""
+    usable = [(i, label, [math.floor(256 * x) for x in v]) for i, label, v in vectors
+              if label is not None and v and all(x is not None and math.isfinite(x) for x in v)]
+    out = []
+    for anchor, label, own in usable:
+        if is_anchor(anchor):
+            scores = sorted((-sum(a * b for a, b in zip(own, v)), i, other) for i, other, v in usable if i != anchor and len(v) == len(own))
+            for high, positive, _ in [s for s in scores if s[2] == label][:5]:
+                fit = [s for s in scores if s[2] != label and 80 * -high <= 100 * -s[0] <= 100 * -high]
+                out += [(anchor, positive, rank, i, -high, -s) for rank, (s, i, _) in enumerate(fit[:5], 1)]
+    return out
+
+
+def repaired(turns: list[tuple]) -> tuple:
+    """Report and repaired turns of one conversation of (turn, role, text), by trying paths cheapest first."""
+    turns = sorted(turns, key=lambda t: [(x is not None, x or type(x)()) for x in t])
+    faults, seen = [], set()
+    for _, role, text in turns:
+        visible = re.sub(r"[\x20\x09-\x0D]", "", text or "")
+        faults.append("blank" if not visible else "duplicate" if (role, text) in seen else "truncated" if visible[-1] not in ".!?" else None)
+        seen.add((role, text))
+    numbers = [t[0] for t in turns if t[0] is not None]
+    gaps = max(numbers) - min(numbers) + 1 - len(set(numbers)) if numbers else 0
+    initials = [(t[1] or " ")[:1] for t in turns]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    paths, done, names = [(0, "", 0, "", ())], set(), {"u": "user", "a": "assistant"}
+    while True:
+        cost, audit, at, last, kept = heapq.heappop(paths)
+        if at == len(turns) and last in ("", "a"):
+            counts = [faults.count(f) for f in ("blank", "duplicate", "truncated")]
+            return (gaps, *counts, illegal, cost, audit), list(kept)
+        if (at, last) in done:
+            continue
+        done.add((at, last))
+        following = "a" if last == "u" else "u"
+        steps = [(2, "I", at, following, ((names[following], ""),))]
+        if at < len(turns):
+            _, role, text = turns[at]
+            steps.append((3, "D", at + 1, last, ()))
+            if faults[at] not in ("blank", "duplicate"):
+                extra = int(faults[at] == "truncated")
+                steps.append((2 + extra, "R", at + 1, following, ((names[following], text),)))
+                if initials[at] == following or (last == "" and initials[at] == "s"):
+                    steps.append((extra, "K", at + 1, initials[at], ((role, text),)))
+        for price, letter, to, state, new in steps:
+            heapq.heappush(paths, (cost + price, audit + letter, to, state, kept + new))
