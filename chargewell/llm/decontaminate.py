@@ -25,7 +25,7 @@ WINDOW = 13
 SPARE = 4  # a window of n words holds min(n, SPARE + 1) runs of n - SPARE words, at least one word each
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, least_percent: int = 5) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, least_percent: int = 5, by_row: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_words, n_hit (words
     inside benchmark windows), n_items, items_sha256, item_ids, contaminated
     (hit words make up ``least_percent`` of the document, at least one).
@@ -34,15 +34,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, least_percent: int = 5)
     beyond ASCII.  An item of fewer words than WINDOW is one window; items and
     documents without words (NULL, empty) match nothing.  Rows that repeat a
     doc_id are judged each for itself; item_ids that repeat count once, and a
-    missing item_id is left out of the list, though its passages count.  Other columns are ignored, except
-    a row number that ``numbered`` added, which is returned.
+    missing item_id is left out of the list, though its passages count.  Other columns
+    are ignored; with ``by_row``, the row numbers that ``docs`` has are returned.
     """
-    extra = [ROW] if ROW in docs.columns else []
+    extra = [ROW] if by_row else []
     items = stored(benchmark.select(F.col("item_id").cast("string").alias("item"), "text").mapInArrow(
         _item_windows, "item string, size int, print long, window long"), "benchmark").distinct()
     sizes = sorted(r[0] for r in items.select("size").distinct().collect())  # WINDOW of them at most
     known = KeyFilter(items, "print")
-    seen = stored(numbered(docs).select(ROW, "doc_id", "text").mapInArrow(
+    seen = stored(numbered(docs, by_row).select(ROW, "doc_id", "text").mapInArrow(
         _document_windows(sizes, known),
         f"{ROW} long, doc_id long, n_words long, hits array<struct<size int, print long, window long, start long>>"), "fingerprints")
     hits = seen.select(ROW, F.inline("hits")).join(items, ["size", "print", "window"])

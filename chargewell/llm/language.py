@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,7 +15,6 @@ SLOTS = 1 << 16
 SIZES = (1, 2, 3)
 UNKNOWN = "und"
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35], np.uint32)
-_LETTER = re.compile(r"[^\W\d_]")
 _PIECE = 1 << 18  # characters looked up at once
 
 
@@ -30,7 +28,7 @@ class LanguageModel:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language of a whole text and its posterior probability;
         ``und`` and 0 for a text without a letter, or if nothing was learned."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         total = sum((np.bincount(found, minlength=SLOTS) @ self.log_probability.T if len(found) > SLOTS
                      else self.log_probability[:, found].sum(axis=1)) for found in slots(text))

@@ -44,7 +44,7 @@ BLOCK = 2048
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, (2, REGISTERS), np.uint64) | np.uint64(1)
 
 
-def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, similarity: float = 0.75) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, similarity: float = 0.75, by_row: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles,
     component_id (smallest doc_id reachable over links), kept.
 
@@ -53,10 +53,10 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, similarit
     texts have none and are linked with nothing.  Rows may repeat a doc_id or
     have none: each counts as a document, and exactly one row of each component
     is kept, that with the smallest doc_id (NULL last).  Other columns are
-    ignored, except a row number that ``numbered`` added, which is returned.
+    ignored; with ``by_row``, the row numbers that ``docs`` has are returned.
     """
-    extra = [ROW] if ROW in docs.columns else []
-    rows = stored_rows(docs, "doc_id", "text").select(ROW, "doc_id", "text")
+    extra = [ROW] if by_row else []
+    rows = stored_rows(docs, "doc_id", "text", by_row=by_row).select(ROW, "doc_id", "text")
     sketches = stored(rows.mapInArrow(
         _sketches(words_per_shingle),
         f"{ROW} long, doc_id long, n_shingles long, same long, registers binary"), "sketches")

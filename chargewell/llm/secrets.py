@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargewell.llm.spans import matches, placed, redacted, span_list
-from chargewell.llm.storage import ROW, numbered, stored, stored_rows
+from chargewell.llm.storage import ROW, numbered, stored, whole_rows
 
 #: Pattern and group of the value.  Keywords count in either case.  The last kind
 #: is a guess: long runs that mix digits, small and capital letters.
@@ -22,11 +22,10 @@ KINDS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 0),
     "mixed": (r"(?<![A-Za-z0-9])(?=[A-Z0-9]*+[a-z])(?=[a-z0-9]*+[A-Z])(?:[A-Za-z]*+[0-9]){3}[A-Za-z0-9]{21,}+", 0),
 }
-#: The most owners and repositories of a value that looks live.
-LIVE_OWNERS, LIVE_REPOSITORIES = 2, 100
 
 
-def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id", live_owners: int = 2,
+                 live_repositories: int = 100, by_row: bool = False) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, and the columns ``owner`` and
     ``repository``): doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live
     and live, an array of (start, end, label) of the values that look live.
@@ -34,11 +33,12 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``assign`` needs a value of 6 characters.  Spans of the kind ``mixed`` count
     only if they look live and lie outside the others.  NULL is an empty text; a
     missing owner counts as one owner, and each row counts for itself, whatever
-    its doc_id.  Other columns are ignored, except a row number that
-    ``numbered`` added, which is returned.
+    its doc_id.  A value looks live if at most ``live_owners`` owners and
+    ``live_repositories`` repositories have it.  Other columns are ignored; with ``by_row``,
+    the row numbers that ``docs`` has are returned.
     """
-    extra = [ROW] if ROW in docs.columns else []
-    rows = stored(numbered(docs).select(
+    extra = [ROW] if by_row else []
+    rows = stored(numbered(docs, by_row).select(
         ROW, "doc_id", F.xxhash64(owner).alias("owner"), F.xxhash64(repository).alias("repository"),
         matches("text", KINDS).alias("hits")), "secrets")
     spans = placed(rows, "hits", "owner", "repository").where("kind > 0 or length(value) >= 6").withColumn("value", F.xxhash64("value"))
@@ -49,7 +49,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     base = F.expr("filter(spans, s -> s.kind < 3)")
     added = F.expr("filter(spans, s -> s.kind = 3 and s.live and not exists(base, b -> b.start < s.end and s.start < b.end))")
     count = lambda kind: F.coalesce(F.size(F.filter("spans", lambda s: s["kind"] == kind)), F.lit(0)).cast("long")
-    looks_live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
+    looks_live = (F.col("owners") <= live_owners) & (F.col("repositories") <= live_repositories)
     judged = (spans.join(owners, "value")
               .groupBy(ROW).agg(F.collect_list(F.struct("kind", "start", "end", looks_live.alias("live"))).alias("spans"))
               .withColumn("base", base).withColumn("spans", F.concat("base", added)))
@@ -63,10 +63,15 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
                     F.size(live).cast("long").alias("n_live"), live.alias("live")))
 
 
-def without_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def without_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id", live_owners: int = 2,
+                    live_repositories: int = 100) -> DataFrame:
     """``docs`` with every live-looking value replaced by ``<secret>``; all rows
-    and columns stay, and texts without such values are unchanged."""
-    rows = stored_rows(docs)
-    found = secret_spans(rows, owner, repository).where("n_live > 0").select(ROW, "live")
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(redacted("text", "live"))
-    return rows.join(found, ROW, "left").withColumn("text", text).select(*docs.columns)
+    and columns stay, and texts without such values are unchanged.  Only rows
+    with a candidate are stored, compared and rewritten; the others pass through."""
+    suspect = F.coalesce(F.rlike("text", F.lit("|".join(pattern for pattern, _ in KINDS.values()))), F.lit(False))
+    rows = whole_rows(docs.where(suspect))
+    asked = rows.select(ROW, *(F.col("doc")[c].alias(c) for c in dict.fromkeys(["doc_id", "text", owner, repository])))
+    found = secret_spans(asked, owner, repository, live_owners, live_repositories, by_row=True).where("n_live > 0").select(ROW, "live")
+    text = F.when(F.isnull("live"), F.col("doc.text")).otherwise(redacted("doc.text", "live"))
+    judged = rows.join(found, ROW, "left").select(*(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    return docs.where(~suspect).union(judged)

@@ -26,17 +26,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
+def numbered(docs: DataFrame, by_row: bool = False) -> DataFrame:
     """``docs`` with a row number in column ROW, which tells apart rows whose ids
-    are missing or repeated.  It holds for one read: the next may split the same
-    files otherwise, as when executors come or go, and number their rows anew."""
-    return docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    are missing or repeated; with ``by_row`` they have one.  It holds for one read: the
+    next may split the same files otherwise, as when executors come or go, and number
+    their rows anew."""
+    return docs if by_row else docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def stored_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of ``docs``, or all, with a row number in column ROW that is
-    stored with them and so the same on every read."""
-    return docs if ROW in docs.columns else stored(numbered(docs.select(*(columns or docs.columns))), "rows")
+def stored_rows(docs: DataFrame, *columns: str, by_row: bool = False) -> DataFrame:
+    """``columns`` of ``docs`` with a row number in column ROW that is stored with
+    them and so the same on every read; with ``by_row`` they have one."""
+    return docs if by_row else stored(numbered(docs.select(*columns)), "rows")
+
+
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as column ``doc`` with a stored row number in column
+    ROW, so that columns of any name get along with those of operators."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias(ROW)), "rows")
 
 
 class KeyFilter:
