@@ -15,7 +15,7 @@ from chargewell.lake import Lake
 from chargewell.llm import language, near_duplicates, queries, secrets
 from chargewell.llm.decontaminate import contamination
 from chargewell.llm.packing import packed_sequences
-from chargewell.llm.storage import ROW, stored_rows
+from chargewell.llm.storage import ROW, stored, whole_rows
 from chargewell.session import checkpoint_root
 
 
@@ -25,22 +25,29 @@ def known_language(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataF
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    judged = language.identified(docs, model, docs.columns)
-    return judged.where(judged.lang_pred != language.UNKNOWN).select(*docs.columns)
+    judged = language.identified(docs.select("text", F.struct("*").alias("doc")), model, ["doc"])
+    return judged.where(judged.lang_pred != language.UNKNOWN).select("doc.*")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` that ``dropped`` doesn't name.  Its row numbers are
+    stored, so that Spark knows their size before it moves documents."""
+    return rows.join(stored(dropped.select(ROW), "dropped"), ROW, "left_anti").select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
-    rows = stored_rows(docs)
-    dropped = near_duplicates.near_duplicate_groups(rows).where("not kept")
-    return rows.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near-duplicates: that with the smallest
+    doc_id, NULL last; of rows that repeat it, one."""
+    rows = whole_rows(docs)
+    texts = rows.select(ROW, "doc.doc_id", "doc.text")
+    return _without(rows, near_duplicates.near_duplicate_groups(texts, by_row=True).where("not kept"))
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
-    """Drops documents of which 5 % or more are benchmark passages."""
-    rows = stored_rows(docs)
-    dropped = contamination(rows, Lake(spark, lake_dir).table("benchmark")).where("contaminated")
-    return rows.join(dropped.select(ROW), ROW, "left_anti").select(*docs.columns)
+    """Drops documents of which 5 % or more are benchmark passages, each row judged for itself."""
+    rows = whole_rows(docs)
+    texts = rows.select(ROW, "doc.doc_id", "doc.text")
+    return _without(rows, contamination(texts, Lake(spark, lake_dir).table("benchmark"), by_row=True).where("contaminated"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataFrame:
