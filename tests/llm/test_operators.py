@@ -198,6 +198,41 @@ def test_passages_whose_parts_occur_earlier(spark):
     assert sorted((r.doc_id, r.start, r.end, r.other_doc_id, r.other_start) for r in found) == [(3, 10, 65, 2, 20), (5, 9, 79, 4, 129)]
 
 
+def test_a_changed_passage_whose_parts_occur_earlier(spark):
+    passage = prose(51, 240)
+    changed = [w if i % 30 else "other" for i, w in enumerate(passage)]
+    texts = [prose(60 + i, 20) + passage[38 * i:38 * i + 45] + prose(70 + i, 20) for i in range(6)]
+    texts += [prose(80, 10) + passage + prose(81, 9), prose(82, 30) + changed]
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id, r.same_words) for r in found} == {(7, 6, 232)}
+
+
+def test_most_repeated_passages_are_found(spark):
+    """Against all pairs: documents made of shared passages, cut and changed at random."""
+    chance, shared = random.Random(9), [prose(500 + i, 300) for i in range(12)]
+    texts, made = [], []
+    for i in range(300):
+        text, own = prose(1000 + i, 30), []
+        for _ in range(2):
+            source, size = chance.randrange(12), chance.randrange(40, 120)
+            a = chance.randrange(300 - size)
+            own.append((source, a, a + size, len(text)))
+            text = text + [w if chance.random() > 0.02 else "new" for w in shared[source][a:a + size]] + prose(2000 + chance.randrange(1 << 20), 20)
+        texts.append(text)
+        made.append(own)
+    wanted = set()
+    for i, own in enumerate(made):
+        for source, a, b, at in own:
+            for j in range(i):
+                for other, c, d, there in made[j]:
+                    low, high = max(a, c), min(b, d)
+                    if source == other and sum(x == y for x, y in zip(texts[i][at + low - a:at + high - a], texts[j][there + low - c:there + high - c])) >= 56:
+                        wanted.add((i, at))
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    hit = {(i, at) for i, at in wanted if any(r.doc_id == i and r.start < at + 120 and r.end > at for r in found)}
+    assert len(hit) >= 0.9 * len(wanted) > 200
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     chance = random.Random(5)
     base, texts = prose(3, 90), []
