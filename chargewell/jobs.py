@@ -586,18 +586,13 @@ def sorted_plant_domains(spark: SparkSession, lake_dir: str) -> DataFrame:
 # ====================================================================== ingest
 
 def ingest_status_snapshots(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Append landed snapshot files to the status lake, each file once."""
+    """Append landed snapshot files to the status lake, each file once, however
+    often and by however many runs at a time; returns the rows of the landed files."""
     lh = _lakehouse(spark, lake_dir)
-    rows = feeds.flatten_status_snapshots(lh.snapshot_pages)
-    path = lh.warehouse.path(TABLES["status_lake"])
-    staged = rows.withColumn("date", utc_date(poll_time(F.col("datetime"))))
-    if sinks.path_exists(spark, path):
-        done = spark.read.parquet(path).select("source_file").distinct()
-        staged = staged.join(done, "source_file", "left_anti")
-    sinks.write_append(staged, path, partition_by=["date"])
-    files = rows.select("source_file").distinct()
-    return (spark.read.parquet(path).join(files, "source_file", "left_semi")
-            .select(*feeds.STATUS_HISTORY_COLUMNS))
+    rows = feeds.flatten_status_snapshots(lh.snapshot_pages).withColumn("date", utc_date(poll_time(F.col("datetime"))))
+    held = lh.warehouse.append_once(TABLES["status_lake"], rows, "source_file", "date")
+    landed = lh.snapshot_pages.select("source_file").distinct()
+    return held.join(landed, "source_file", "left_semi").select(*feeds.STATUS_HISTORY_COLUMNS)
 
 
 def ingest_evse_master(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -671,7 +666,7 @@ def stream_arrivals(spark: SparkSession, lake_dir: str) -> DataFrame:
     sink, checkpoint = _stream_paths(lh, "arrivals")
     query = stream_arr.start_arrivals(_history_stream(spark, lh), sink, checkpoint)
     query.awaitTermination()
-    return stream_arr.read_arrivals(spark, sink, lh.history)
+    return stream_arr.read_arrivals(spark, sink)
 
 
 def stream_station_availability(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 WAREHOUSE_CONF = "chargewell.warehouse.dir"
@@ -31,6 +31,8 @@ WAREHOUSE_CONF = "chargewell.warehouse.dir"
 #: Raise it when what a stored table holds changes, so that warehouses rebuild theirs.
 LOGIC_VERSION = 2
 CURRENT = "current"
+_APPEND = "append"
+_RUN = StructField("run", StringType())
 
 
 class Lake:
@@ -118,6 +120,46 @@ class Warehouse:
             raise FileNotFoundError(f"no table {self.path(name)}")
         return self.rows(name, version)
 
+    # ------------------------------------------------------------ growing tables
+    def append_once(self, name: str, df: DataFrame, source: str, partition_by: str | None = None) -> DataFrame:
+        """Append the rows of each source file that the table doesn't hold yet, and
+        return the whole table.  The column ``source`` names a row's file.
+
+        Every append is a run of its own with a ledger of its files, and becomes part of
+        the table in one step.  Two appends at once may both write a file; readers take it
+        from the run that comes first, so each file counts once whoever was faster.
+        """
+        if self._appends(name):
+            df = df.join(self._ledger(name).select(source).distinct(), source, "left_anti")
+        version = self.write(name, df, partition_by)
+        for run in set(version["parts"].values()):
+            files = self.rows(name, version).select(source).distinct()
+            files.write.parquet(self.path(f"{name}/_ledger/run={run}"))
+            self.point(name, _APPEND, version | {"run": run})
+        return self.read_appended(name, source, df.schema)
+
+    def read_appended(self, name: str, source: str, schema: StructType) -> DataFrame:
+        """All rows that ``append_once`` has added to the table."""
+        runs = self._appends(name)
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        rows = (self.spark.read.schema(StructType(schema.fields + [_RUN])).option("basePath", self.path(name))
+                .parquet(*[self.path(f"{name}/run={run}") for run in runs]))
+        twice = self._ledger(name).groupBy(source).agg(F.min("run").alias("first"), F.count("*").alias("n")).where("n > 1")
+        later = (rows[source] == twice[source]) & (rows["run"] != twice["first"])
+        return rows.join(twice, later, "left_anti").select(*schema.names)
+
+    def _appends(self, name: str) -> list[str]:
+        folder = self.path(f"{name}/_versions")
+        return [json.loads(self.fs.read_text(f"{folder}/{n}"))["run"] for n in self.fs.names(folder) if n.startswith(f"{_APPEND}.")]
+
+    def _ledger(self, name: str) -> DataFrame:
+        """The files of every append, with its run."""
+        ledger = self.path(f"{name}/_ledger")
+        files = [f"{ledger}/run={run}" for run in self._appends(name)]
+        schema = StructType(self.spark.read.parquet(files[0]).schema.fields + [_RUN])
+        return self.spark.read.schema(schema).option("basePath", ledger).parquet(*files)
+
     # ------------------------------------------------------------ derived tables
     def derived(self, name: str, inputs: list[str], build: Callable[[], DataFrame],
                 partition_by: str | None = None) -> DataFrame:

@@ -111,6 +111,14 @@ def _marked_samples(samples: DataFrame) -> DataFrame:
             .withColumn("prev_occupied", F.lag("occupied").over(within_day)))
 
 
+def _piece() -> list[Column]:
+    return [F.count_if("occupied").alias("day_occupancy"),
+            F.count_if(F.col("occupied") & ~F.col("prev_occupied")).alias("inner_arrivals"),
+            F.bool_or(F.col("prev_occupied").isNull() & F.col("occupied")).alias("opens_occupied"),
+            F.max_by("occupied", "ts").alias("closes_occupied"),
+            F.min("ts").alias("first_ts")]
+
+
 def day_pieces(samples: DataFrame) -> DataFrame:
     """One row per EVSE and UTC day, from that day's samples alone.
 
@@ -119,13 +127,14 @@ def day_pieces(samples: DataFrame) -> DataFrame:
     closes_occupied, first_ts.  A day's row depends on no other day, so the
     rows of a date can be recomputed from that date's samples.
     """
-    marked = _marked_samples(samples)
-    return (marked.groupBy("evse_id", "date")
-            .agg(F.count_if("occupied").alias("day_occupancy"),
-                 F.count_if(F.col("occupied") & ~F.col("prev_occupied")).alias("inner_arrivals"),
-                 F.bool_or(F.col("prev_occupied").isNull() & F.col("occupied")).alias("opens_occupied"),
-                 F.max_by("occupied", "ts").alias("closes_occupied"),
-                 F.min("ts").alias("first_ts")))
+    return _marked_samples(samples).groupBy("evse_id", "date").agg(*_piece())
+
+
+def day_arrivals(samples: DataFrame) -> DataFrame:
+    """``day_pieces`` with the times of the inner arrivals as array ``arrivals``;
+    an EVSE has as many at most as a day has polls."""
+    inner = F.when(F.col("occupied") & ~F.col("prev_occupied"), F.col("ts"))
+    return _marked_samples(samples).groupBy("evse_id", "date").agg(*_piece(), F.collect_list(inner).alias("arrivals"))
 
 
 def link_days(pieces: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Appending to tables, and CSV exports."""
+"""CSV exports."""
 
 from __future__ import annotations
 
@@ -13,21 +13,6 @@ CSV_OPTIONS = {
 }
 
 
-def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to the table at ``path``."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def csv_export(df: DataFrame, path: str) -> None:
     """Write CSV files with a header line to the new folder ``path``; doubles keep
     full precision."""

@@ -1,134 +1,28 @@
-"""Streaming arrivals with each EVSE's recent samples as state.
+"""Streaming arrivals: the moments at which charge points turn occupied.
 
-The state of an EVSE holds its samples of the last ``lateness`` (plus the one
-sample just before, whose arrival status is final) with their arrival flags.
-Each micro-batch merges the new samples by time, recomputes the flags of the
-retained samples, and emits a +1 row for every sample that became an arrival
-and a -1 row for one that stopped being one (a late sample can split or join
-a session).  The sink is append-only; the arrivals are the (EVSE, time)
-pairs whose deltas sum to a positive number.
-
-A sample older than what the state holds is reported with a 0 row.  The arrivals
-of those few EVSEs are found anew from the landed rows when the sink is read.
-
-Python runs here, per EVSE group and Arrow batch, because the state update is
-an ordered merge that no built-in streaming operator expresses.
+Each EVSE's day is kept as one piece: the arrivals inside it, and how it opens and
+closes.  Whether a day's first sample is an arrival depends on how the day before
+closed, so pieces are linked when they are read.  A late sample changes its own day's
+piece alone, and the arrivals of the day after follow from that.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
-                               StringType, StructField, StructType)
-
-from chargewell.functions.codes import OCCUPIED
-from chargewell.functions.time import poll_time
-from chargewell.operators.samples import arrivals, status_samples
-
-MICROS_PER_DAY = 86_400_000_000
-
-OUTPUT_SCHEMA = StructType([
-    StructField("evse_id", StringType()),
-    StructField("arrival_us", LongType()),
-    StructField("delta", IntegerType()),
-])
-STATE_SCHEMA = StructType([
-    StructField("ts", ArrayType(LongType())),
-    StructField("occupied", ArrayType(BooleanType())),
-    StructField("arrival", ArrayType(BooleanType())),
-    StructField("anchored", BooleanType()),
-])
-
-
-def sample_readings(rows: DataFrame) -> DataFrame:
-    """Status rows -> (evse_id, ts_us, occupied); incomplete rows dropped."""
-    ts = poll_time(F.col("datetime"))
-    return (rows.where(F.col("EvseID").isNotNull() & F.col("EVSEStatus").isNotNull()
-                       & F.col("datetime").isNotNull())
-            .select(F.col("EvseID").alias("evse_id"), F.unix_micros(ts).alias("ts_us"),
-                    (F.col("EVSEStatus") == F.lit(OCCUPIED)).alias("occupied"))
-            .where(F.col("ts_us").isNotNull()))
-
-
-def _update(lateness_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        evse_id = key[0]
-        samples: dict[int, list] = {}
-        anchored = False
-        if state.exists:
-            ts, occ, arr, anchored = state.get
-            for t, o, a in zip(ts, occ, arr):
-                samples[int(t)] = [bool(o), bool(a)]
-        first_kept = min(samples) if samples else None
-        late: list[int] = []
-        for pdf in batches:
-            for t, o in zip(pdf["ts_us"].tolist(), pdf["occupied"].tolist()):
-                t = int(t)
-                if anchored and first_kept is not None and t < first_kept:
-                    late.append(t)  # older than the retained window
-                    continue
-                if t in samples:
-                    samples[t][0] = samples[t][0] or bool(o)
-                else:
-                    samples[t] = [bool(o), False]
-        order = sorted(samples)
-        out_t, out_d = late, [0] * len(late)
-        prev_occ = None
-        for i, t in enumerate(order):
-            occ, was = samples[t]
-            if i == 0 and anchored:
-                now = was
-            else:
-                now = occ and not (prev_occ is True)
-            if now != was:
-                out_t.append(t)
-                out_d.append(1 if now else -1)
-            samples[t][1] = now
-            prev_occ = occ
-        if order:
-            horizon = order[-1] - lateness_us
-            keep = [t for t in order if t >= horizon]
-            before = [t for t in order if t < horizon]
-            if before:
-                keep = [before[-1]] + keep
-                anchored = True
-            state.update(([int(t) for t in keep], [samples[t][0] for t in keep],
-                          [samples[t][1] for t in keep], anchored))
-        yield pd.DataFrame({"evse_id": [evse_id] * len(out_t), "arrival_us": out_t,
-                            "delta": out_d}, columns=["evse_id", "arrival_us", "delta"]) \
-            .astype({"arrival_us": "int64", "delta": "int32"})
-    return update
-
 
-def arrival_deltas(rows: DataFrame, lateness_days: float = 1.0) -> DataFrame:
-    """Streaming +1 / -1 arrival rows per EVSE, state kept per EVSE."""
-    readings = sample_readings(rows)
-    return (readings.groupBy("evse_id")
-            .applyInPandasWithState(_update(int(lateness_days * MICROS_PER_DAY)),
-                                    OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+from chargewell.operators.samples import day_arrivals, link_days
+from chargewell.streaming.days import read_days, start_days
 
 
-def start_arrivals(rows: DataFrame, sink: str, checkpoint: str,
-                   lateness_days: float = 1.0) -> StreamingQuery:
-    return (arrival_deltas(rows, lateness_days).writeStream.format("parquet")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start(sink))
+def start_arrivals(rows: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Keep the pieces of every day below the folder ``sink`` up to date."""
+    return start_days(rows, sink, checkpoint, day_arrivals)
 
 
-def read_arrivals(spark: SparkSession, sink: str, landed: DataFrame) -> DataFrame:
-    """Arrivals (evse_id, arrival_time) in the sink, corrected from the status
-    rows ``landed`` for EVSEs that had samples older than the state."""
-    rows = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
-    late = rows.where("delta = 0").select("evse_id").distinct()
-    on_time = (rows.join(late, "evse_id", "left_anti").groupBy("evse_id", "arrival_us")
-               .agg(F.sum("delta").alias("n")).where(F.col("n") > 0)
-               .select("evse_id", F.timestamp_micros("arrival_us").alias("arrival_time")))
-    again = landed.join(late.withColumnRenamed("evse_id", "EvseID"), "EvseID", "left_semi")
-    return on_time.unionByName(arrivals(status_samples(again)).select("evse_id", "arrival_time"))
+def read_arrivals(spark: SparkSession, sink: str) -> DataFrame:
+    """All arrivals so far: (evse_id, arrival_time)."""
+    pieces = read_days(spark, sink, day_arrivals)
+    opening = link_days(pieces).where("opens_arrival").select("evse_id", F.col("first_ts").alias("arrival_time"))
+    return pieces.select("evse_id", F.explode("arrivals").alias("arrival_time")).unionByName(opening)

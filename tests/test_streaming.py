@@ -71,6 +71,19 @@ def test_daily_occupancy_counts_late_polls(spark, scratch_dir):
     assert ("E1", dt.date(2024, 4, 1), 3) in got
 
 
+def test_a_day_is_emitted_when_it_is_over_and_corrected_once(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    emitted = []
+    for day, time in (("2024-04-01", "10:00"), ("2024-04-01", "11:00"), ("2024-04-01", "12:00"), ("2024-04-02", "00:00"),
+                      ("2024-04-02", "01:00"), ("2024-04-01", "13:00")):
+        _land(spark, _rows([("E1", "Occupied", stamp(day, time))]), STATUS_DDL, landing)
+        occupancy.start_daily_occupancy(occupancy.status_stream(spark, landing), sink, ckpt).awaitTermination()
+        emitted.append(sorted((r.batch, r.date.day, r.day_occupancy) for r in spark.read.parquet(f"{sink}/days").collect()))
+    assert emitted == [[], [], [], [(3, 1, 3)], [(3, 1, 3)], [(3, 1, 3), (5, 1, 4)]]
+    now = {(r.date.day, r.day_occupancy) for r in occupancy.read_daily_occupancy(spark, sink).collect()}
+    assert now == {(1, 4), (2, 2)}  # the open day too
+
+
 def test_arrivals_corrected_by_late_samples(spark, scratch_dir):
     landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
     steps = [
@@ -86,7 +99,7 @@ def test_arrivals_corrected_by_late_samples(spark, scratch_dir):
         stream = occupancy.status_stream(spark, landing)
         stream_arrivals.start_arrivals(stream, sink, ckpt).awaitTermination()
     landed = spark.read.schema(STATUS_DDL).parquet(landing)
-    got = sorted((r.evse_id, r.arrival_time) for r in stream_arrivals.read_arrivals(spark, sink, landed).collect())
+    got = sorted((r.evse_id, r.arrival_time) for r in stream_arrivals.read_arrivals(spark, sink).collect())
     want = sorted((r.evse_id, r.arrival_time) for r in arrivals(status_samples(landed)).collect())
     assert got == want
     assert ("E1", dt.datetime(2024, 4, 1, 9, 0)) in got and ("E1", dt.datetime(2024, 4, 1, 10, 0)) not in got
@@ -99,8 +112,7 @@ def test_arrivals_of_samples_older_than_the_state(spark, scratch_dir):
                  [("E1", "Occupied", stamp("2024-03-30", "10:00")), ("E1", "Available", stamp("2024-03-30", "11:00"))]):
         _land(spark, _rows(step), STATUS_DDL, landing)
         stream_arrivals.start_arrivals(occupancy.status_stream(spark, landing), sink, ckpt).awaitTermination()
-    landed = spark.read.schema(STATUS_DDL).parquet(landing)
-    got = sorted(r.arrival_time for r in stream_arrivals.read_arrivals(spark, sink, landed).collect())
+    got = sorted(r.arrival_time for r in stream_arrivals.read_arrivals(spark, sink).collect())
     assert got == [dt.datetime(2024, 3, 30, 10), dt.datetime(2024, 4, 1, 10), dt.datetime(2024, 4, 2, 10)]
 
 
