@@ -111,6 +111,7 @@ EXCLUDED_DAILY_EVSES = ["+41*002*152*1"]
 
 # Counting site type that is online-only and not a measuring point.
 ONLINE_ONLY_SITE_TYPE = "nur Online"
+ACTIVE_SITE_STATUS = "in Betrieb"
 
 # The status meaning a car is connected.
 OCCUPIED = "Occupied"

@@ -17,7 +17,7 @@ from pyspark.sql.types import (DateType, DoubleType, LongType, StringType,
                                StructField, StructType)
 
 from chargewell.functions.time import poll_time, utc_date
-from chargewell.lake import Lake, Warehouse
+from chargewell.lake import CURRENT, Lake, Warehouse
 from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
 from chargewell.operators.stats import (describe_numeric, profile_columns,
@@ -270,11 +270,16 @@ class Lakehouse:
 
     def publish(self, name: str, df: DataFrame, parents: dict[str, DataFrame] | None = None,
                 partition_by: str | None = None) -> DataFrame:
-        """Check the table's contract (if it has one), replace it, read it back."""
+        """Write the table, check the written rows against its contract (if it has
+        one), and only then make them current; returns them.  The plan runs once,
+        and readers never see a table that breaks its contract."""
+        version = self.warehouse.write(name, df, partition_by)
+        written = self.warehouse.rows(name, version)
         contract = wh.CONTRACTS.get(name)
         if contract is not None:
-            enforce(df, contract, parents)
-        return self.warehouse.replace(name, df, partition_by)
+            enforce(written, contract, parents)
+        self.warehouse.point(name, CURRENT, version)
+        return written
 
 
 def _lakehouse(spark: SparkSession, lake_dir: str) -> Lakehouse:
@@ -334,10 +339,10 @@ def upsert_occupancy_days(spark: SparkSession, lake_dir: str) -> DataFrame:
     """
     from chargewell.plans.merge import merge_snapshot_days
     lh = _lakehouse(spark, lake_dir)
-    lh.day_pieces
+    pieces = lh.day_pieces
     lh.warehouse.derived(TABLES["day"], ["day_pieces", lh.lake.path("evse_master")], lambda: lh.day, "date")
     new_rows = feeds.flatten_status_snapshots(lh.snapshot_pages)
-    return merge_snapshot_days(lh.warehouse, TABLES["day"], lh.samples, new_rows, lh.power)
+    return merge_snapshot_days(lh.warehouse, TABLES["day"], lh.samples, pieces, new_rows, lh.power)
 
 
 # ====================================================================== views
@@ -486,9 +491,9 @@ def import_warehouse(spark: SparkSession, lake_dir: str) -> DataFrame:
     lh = _lakehouse(spark, lake_dir)
     tables = lh.warehouse_tables()
     summary = []
-    for name, df in tables.items():
-        written = lh.publish(name, df, parents=tables)
-        summary.append(written.agg(F.count(F.lit(1)).alias("rows_written"))
+    for name, df in tables.items():  # parents come first, so keys are checked against written tables
+        tables[name] = lh.publish(name, df, parents=tables)
+        summary.append(tables[name].agg(F.count(F.lit(1)).alias("rows_written"))
                        .select(F.lit(name).alias("table_name"), "rows_written",
                                F.lit(lh.warehouse.path(name)).alias("path")))
     result = summary[0]

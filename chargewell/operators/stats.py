@@ -100,3 +100,9 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
                     "_c.non_null_count", "_c.distinct_count")
             .withColumn("is_unique", F.col("distinct_count") == F.col("row_count"))
             .withColumn("has_null", F.col("non_null_count") < F.col("row_count")))
+
+
+def drop_empty_columns(df: DataFrame) -> DataFrame:
+    """``df`` without the columns that hold nothing but NULL; a table without rows loses none."""
+    counts = df.agg(F.count(F.lit(1)), *[F.count(F.col(f"`{c}`")) for c in df.columns]).first()
+    return df.select(*[F.col(f"`{c}`") for c, n in zip(df.columns, counts[1:]) if n or not counts[0]])

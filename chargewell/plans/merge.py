@@ -1,16 +1,10 @@
 """Merge newly landed status samples into the daily occupancy fact.
 
-Only the dates the new samples can change are recomputed and rewritten:
-
-* the earliest new date ``d0`` bounds the work.  Samples on or after ``d0``
-  are read from their date partitions; for earlier dates only each EVSE's
-  last sample is kept (a partial aggregate), because it decides whether the
-  first later sample is an arrival;
-* days from ``d0`` on are recomputed from those rows, compared with the
-  fact, and the dates that have new samples or changed rows are written anew.
-  Other date partitions keep their files.
-
-Running the merge twice gives the same table.
+Only the samples of the dates that new ones fall on are read.  Their day pieces take
+the place of the stored ones; whether a later day opens with an arrival then follows
+from the pieces, one row per charge point and day.  Dates that have new samples or
+changed rows are written anew, the others keep their files.  Running the merge twice
+gives the same table.
 """
 
 from __future__ import annotations
@@ -20,29 +14,21 @@ from pyspark.sql import functions as F
 
 from chargewell.functions.time import utc_date
 from chargewell.lake import CURRENT, Warehouse
-from chargewell.operators.samples import day_summaries, status_samples
+from chargewell.operators.samples import daily_activity_of_pieces, day_pieces, status_samples
 from chargewell.plans.occupancy import DAY_COLUMNS, occupancy_day
 
 
-def recompute_days_from(samples: DataFrame, new_samples: DataFrame, power: DataFrame,
-                        first_day) -> DataFrame:
-    """Daily fact rows for dates >= first_day over the samples plus new samples.
+def recompute_days(samples: DataFrame, pieces: DataFrame, new_samples: DataFrame, power: DataFrame, days: list) -> DataFrame:
+    """Daily fact rows from the first of ``days`` on, the dates of ``new_samples``.
 
-    ``samples`` is the deduplicated sample table partitioned by ``date``, so
-    both filters on ``date`` prune partitions; ``new_samples`` has the same
-    columns (evse_id, ts, occupied).
+    ``samples`` (deduplicated) and their ``pieces`` are partitioned by ``date``, so only
+    the samples of ``days`` are read.
     """
-    recent = (samples.where(F.col("date") >= F.lit(first_day)).select("evse_id", "ts", "occupied")
-              .unionByName(new_samples.select("evse_id", "ts", "occupied"))
-              .groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied")))
-    earlier = (samples.where(F.col("date") < F.lit(first_day))
-               .groupBy("evse_id").agg(F.max(F.struct("ts", "occupied")).alias("last"))
-               .select("evse_id", "last.ts", "last.occupied"))
-    days = day_summaries(recent.unionByName(earlier))
-    daily = (days.where((F.col("date") >= F.lit(first_day)) & (F.col("day_occupancy") >= 1))
-             .select("evse_id", "date", F.col("day_cars").cast("bigint").alias("day_cars"),
-                     F.col("day_occupancy").cast("bigint").alias("day_occupancy")))
-    return occupancy_day(daily, power)
+    fields = ["evse_id", "ts", "occupied"]
+    touched = (samples.where(F.col("date").isin(days)).select(*fields).unionByName(new_samples.select(*fields))
+               .groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied")))
+    linked = daily_activity_of_pieces(pieces.where(~F.col("date").isin(days)).unionByName(day_pieces(touched)))
+    return occupancy_day(linked.where(F.col("date") >= F.lit(min(days))), power)
 
 
 def _touched_dates(recomputed: DataFrame, existing: DataFrame, new_dates: DataFrame) -> DataFrame:
@@ -57,22 +43,22 @@ def _touched_dates(recomputed: DataFrame, existing: DataFrame, new_dates: DataFr
     return new_dates.unionByName(changed).distinct()
 
 
-def merge_snapshot_days(warehouse: Warehouse, table: str, samples: DataFrame,
+def merge_snapshot_days(warehouse: Warehouse, table: str, samples: DataFrame, pieces: DataFrame,
                         new_rows: DataFrame, power: DataFrame) -> DataFrame:
     """Merge ``new_rows`` (status-history columns) into the version of the fact
     ``table`` that this job reads, and make the result its current version.
 
     ``samples`` holds the existing deduplicated samples (evse_id, ts,
-    occupied, date), partitioned by date.  The new samples and the
+    occupied, date), and ``pieces`` their day pieces, both partitioned by date.  The new samples and the
     recomputed days are each written once, so neither is computed twice;
     dates that didn't change keep their files.
     """
     fact = warehouse.used[table]
     new_samples = warehouse.replace(f"_merge/{table}/samples", status_samples(new_rows).withColumn("date", utc_date(F.col("ts"))))
-    first_day = new_samples.agg(F.min("date").alias("d")).first()["d"]
-    if first_day is not None:
-        staged = warehouse.replace(f"_merge/{table}/days", recompute_days_from(samples, new_samples, power, first_day), "date")
-        existing = warehouse.rows(table, fact).where(F.col("date") >= F.lit(first_day))
+    days = [r.date for r in new_samples.select("date").distinct().collect()]
+    if days:
+        staged = warehouse.replace(f"_merge/{table}/days", recompute_days(samples, pieces, new_samples, power, days), "date")
+        existing = warehouse.rows(table, fact).where(F.col("date") >= F.lit(min(days)))
         touched = _touched_dates(staged, existing, new_samples.select("date").distinct())
         merged = warehouse.write(table, staged.join(F.broadcast(touched), "date", "left_semi").select(*DAY_COLUMNS), "date")
         fact = merged | {"parts": fact["parts"] | merged["parts"]}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType)
 
-from chargewell.functions.codes import (CANTONS_AND_REGIONS, FLEET_CANTON_CODES,
+from chargewell.functions.codes import (ACTIVE_SITE_STATUS, CANTONS_AND_REGIONS, FLEET_CANTON_CODES,
                                         FLEET_TOTAL_ROWS, FOREIGN_POSTAL_AREAS,
                                         MAIN_CATEGORIES, ONLINE_ONLY_SITE_TYPE,
                                         REGISTER_MAIN_CATEGORIES,
@@ -145,9 +145,10 @@ def _measuring_sites(sites: DataFrame) -> DataFrame:
     return sites.where(~F.col("Messstellentyp").eqNullSafe(ONLINE_ONLY_SITE_TYPE))
 
 
-def dim_measuring_points(sites: DataFrame) -> DataFrame:
-    """Counting sites except online-only ones; status is not filtered."""
-    return _measuring_sites(sites).select(
+def dim_measuring_points(sites: DataFrame, active_only: bool = False) -> DataFrame:
+    """Counting sites except online-only ones; with ``active_only``, those in operation."""
+    sites = _measuring_sites(sites)
+    return (sites.where(F.col("Status") == ACTIVE_SITE_STATUS) if active_only else sites).select(
         F.col("Nr").alias("nr_measuring_point"),
         F.col("Zaehlstellen_Bezeichnung").alias("point_name"),
         F.col("Status").alias("status"), F.col("Messstellentyp").alias("type_point"),

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from chargewell import jobs
 from chargewell.functions.numeric import monthly_production_kwh, round_half_up, round_measure
+from chargewell.lake import WAREHOUSE_CONF
 from chargewell.operators.contracts import (ColumnRule, ContractViolation, ForeignKey,
                                             TableContract, contract_findings, enforce)
 from chargewell.operators.ids import assign_ids
+from chargewell.operators.stats import drop_empty_columns
 from chargewell.plans import warehouse as wh
 from chargewell.sources import feeds, text
 
@@ -106,3 +109,26 @@ def test_plant_fact_and_losses(spark):
     assert fact == [(1, 1, "Lausanne", "VD", 3, 100.0, 100.0 * 24 * 30 * 0.2922)]
     loss = sorted(tuple(r) for r in wh.plant_lookup_loss(lake, postal).collect())
     assert loss == [(2, "no_sub_category"), (3, "no_postal_code"), (4, "missing_value"), (5, "no_postal_code")]
+
+
+def test_a_table_that_breaks_its_contract_is_never_visible(spark, scratch_dir):
+    spark.conf.set(WAREHOUSE_CONF, scratch_dir)
+    try:
+        lh = jobs.Lakehouse(spark, "/none")
+        good = spark.createDataFrame([("CH*A", "One")], "operator_id string, name_operator string")
+        lh.publish("operators", good)
+        with pytest.raises(ContractViolation):
+            lh.publish("operators", good.union(good))
+        assert lh.warehouse.read("operators").collect() == good.collect()
+    finally:
+        spark.conf.unset(WAREHOUSE_CONF)
+
+
+def test_active_sites_and_columns_without_values(spark):
+    sites = spark.createDataFrame([(1, "A", "in Betrieb", "Zaehlstelle", "A1", "BE"), (2, "B", "abgebaut", "Zaehlstelle", None, "BE"),
+                                   (3, "C", "in Betrieb", "nur Online", None, "ZH")],
+                                  "Nr bigint, Zaehlstellen_Bezeichnung string, Status string, Messstellentyp string, Strasse string, Kanton string")
+    points = lambda **option: [r.nr_measuring_point for r in wh.dim_measuring_points(sites, **option).orderBy("nr_measuring_point").collect()]
+    assert (points(), points(active_only=True)) == ([1, 2], [1])
+    assert drop_empty_columns(sites.where("Nr > 1")).columns == [c for c in sites.columns if c != "Strasse"]
+    assert drop_empty_columns(sites.where("Nr > 9")).columns == sites.columns
