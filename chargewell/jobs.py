@@ -22,9 +22,10 @@ from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
 from chargewell.operators.stats import (describe_numeric, profile_columns,
                                         sorted_domains, value_counts)
-from chargewell.plans import coverage, energy, occupancy, patterns, quality, stations, views
+from chargewell.plans import coverage, energy, occupancy, patterns, quality, stations, uptime, views
 from chargewell.plans import warehouse as wh
 from chargewell.sources import feeds, sinks, text
+from chargewell.sources.delimited import read_delimited
 
 DAY_SCHEMA = StructType([
     StructField("evse_id", StringType()),
@@ -38,6 +39,7 @@ TABLES = {
     "day": "charging_stations_occupancy_day",
     "period": "charging_stations_occupancy_period",
     "status_lake": "status_lake",
+    "status_files": "status_files",
     "evse_lake": "chargingstations_static",
     "postal_lake": "zipcodes",
     "fleet_lake": "electriccars21",
@@ -729,6 +731,34 @@ def ingest_power_plants(spark: SparkSession, lake_dir: str) -> DataFrame:
     return _lakehouse(spark, lake_dir).plants_lake
 
 
+def load_lake_files(spark: SparkSession, landing: str, warehouse_root: str) -> DataFrame:
+    """Replace five lake tables by what publishers' files below ``landing`` hold, and
+    profile every column: query_name (the ingest whose rows the table has), column_name,
+    n_rows, n_values (not NULL) and n_distinct.
+
+    The folders are ``status`` and ``master`` (a JSON document per file), ``stations``
+    (GeoJSON collections), and ``fleet`` and ``traffic`` (a file each, with a header line
+    and semicolons).
+    """
+    store = Warehouse(spark, warehouse_root)
+    status = feeds.read_documents(spark, f"{landing}/status", feeds.STATUS_DOCUMENT_SCHEMA)
+    master = feeds.read_documents(spark, f"{landing}/master", feeds.EVSE_DOCUMENT_SCHEMA)
+    stations_read = feeds.read_documents(spark, f"{landing}/stations", feeds.STATION_COLLECTION_SCHEMA)
+    fleet = read_delimited(spark, f"{landing}/fleet", text.VEHICLE_FLEET_SCHEMA, "row_no").withColumn("id", F.col("row_no") - 1)
+    traffic = read_delimited(spark, f"{landing}/traffic", StructType(text.TRAFFIC_RESULTS_SCHEMA.fields[1:]), "line_no")
+    loaded = {
+        "ingest_status_snapshots": (TABLES["status_files"], feeds.flatten_status_snapshots(status).select(*feeds.STATUS_HISTORY_COLUMNS)),
+        "ingest_evse_master": (TABLES["evse_lake"], feeds.latest_evse_listing(master)),
+        "ingest_station_locations": ("charging_stations_location", feeds.station_positions(feeds.station_features_from_collections(stations_read))),
+        "ingest_vehicle_fleet": (TABLES["fleet_lake"], text.fleet_columns(fleet)),
+        "ingest_traffic_results": (TABLES["traffic_lake"], traffic),
+    }
+    profiles = [profile_columns(store.replace(table, df), query) for query, (table, df) in loaded.items()]
+    return reduce(DataFrame.union, profiles).select(
+        F.col("table_name").alias("query_name"), "column_name", F.col("row_count").alias("n_rows"),
+        F.col("non_null_count").alias("n_values"), F.col("distinct_count").alias("n_distinct"))
+
+
 # ====================================================================== usage patterns
 
 def charging_sessions(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -755,6 +785,18 @@ def station_full_times(spark: SparkSession, lake_dir: str) -> DataFrame:
     return stations.station_full_times(lh.history, lh.evse_lake)
 
 
+def operator_uptime(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Which operators keep their charge points working: uptime, outages, time to repair."""
+    lh = _lakehouse(spark, lake_dir)
+    return uptime.operator_uptime(lh.history, lh.evse_lake)
+
+
+def road_peak_demand(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Each road's busiest month against the charge points near its active counting sites."""
+    lh = _lakehouse(spark, lake_dir)
+    return coverage.road_peak_demand(lh.traffic_points, lh.sites, lh.traffic_results, lh.charger_pairs)
+
+
 def road_charging_gaps(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Busy roads without chargers nearby: every measuring point's nearest station."""
     lh = _lakehouse(spark, lake_dir)

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargewell.functions.codes import DISTANCE_RINGS
+from chargewell.functions.codes import ACTIVE_SITE_STATUS, DISTANCE_RINGS
 from chargewell.functions.geo import lv95_to_wgs84
 from chargewell.operators.ids import assign_ids
 from chargewell.operators.radius import within_radius
+from chargewell.sources.text import MONTHS
 
 RING_COLUMNS = [f"charging_stations_{label}" for label, _, _ in DISTANCE_RINGS]
 
@@ -107,3 +108,24 @@ def roads_with_chargers_2_to_5km(coverage: DataFrame) -> DataFrame:
     """Roads with at least one charge point 2 to 5 km from one of their points."""
     return (coverage.where(F.col("charging_stations_2_to_5km") != 0)
             .orderBy(F.desc("monthly_traffic_average"), "national_road"))
+
+
+def road_peak_demand(points: DataFrame, sites: DataFrame, results: DataFrame, pairs: DataFrame, radius_km: float = 5.0) -> DataFrame:
+    """Each road's busiest month at its active measuring points against the charge
+    points within ``radius_km`` of any of them; one near several points counts once.
+
+    ``results`` has the monthly averages, by the line that ``points`` name as nr.  Months
+    without a value don't count; of equal months the earliest is the peak.
+    """
+    active = (points.where("road is not null")
+              .join(sites.where(F.col("Status") == ACTIVE_SITE_STATUS).select(F.col("Nr").alias("nr_measuring_point")), "nr_measuring_point", "left_semi")
+              .select("nr_measuring_point", "nr", "road"))
+    months = F.array(*[F.sum(m) for m in MONTHS])
+    traffic = (active.join(results.select(F.col("line_no").alias("nr"), *MONTHS), "nr", "left").groupBy("road")
+               .agg(F.count(F.lit(1)).alias("n_points"), months.alias("months")))
+    chargers = (active.join(pairs.where(F.col("distance_km") <= radius_km), "nr_measuring_point").groupBy("road")
+                .agg(F.count_distinct("evse_id").alias("n_evses")))
+    peak, n_evses = F.array_max("months"), F.coalesce("n_evses", F.lit(0))
+    return (traffic.join(chargers, "road", "left")
+            .select("road", "n_points", F.array_position("months", peak).cast("int").alias("peak_month"), peak.alias("peak_traffic"),
+                    n_evses.alias("n_evses"), F.try_divide(peak, n_evses).alias("traffic_per_evse")))

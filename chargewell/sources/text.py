@@ -86,8 +86,12 @@ def with_row_position(df: DataFrame, id_col: str = "id", start: int = 0) -> Data
 
 def vehicle_fleet_lake(fleet: DataFrame) -> DataFrame:
     """Fleet statistics with a stored 0-based row id and English column names."""
-    positioned = with_row_position(fleet, "id", start=0)
-    return positioned.select(
+    return fleet_columns(with_row_position(fleet, "id", start=0))
+
+
+def fleet_columns(numbered: DataFrame) -> DataFrame:
+    """Fleet statistics with a row ``id``, under English column names."""
+    return numbered.select(
         F.col("id"), F.col("Canton").alias("canton"),
         F.col("VehicleGroup").alias("vehicle_group"),
         F.col("FirstRegistration").alias("year_of_first_registration"),
