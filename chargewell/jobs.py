@@ -534,16 +534,21 @@ def check_occupancy_outliers(spark: SparkSession, lake_dir: str) -> DataFrame:
 def reconcile_view_totals(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Totals of the station, day, canton, region and share views against the fact."""
     lh = _lakehouse(spark, lake_dir)
+    return view_totals(lh.day, dashboard_views(lh))
+
+
+def view_totals(day: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
+    """Totals of those dashboard views that must add up to the daily fact, against it."""
     usage = {"occupancy": "sum_occupancy", "kwh": "sum_kwh", "cars": "sum_cars"}
-    shares = {"kwh": "sum_kwh_at_charging_stations"}
-    return quality.reconcile_totals(lh.day, {
-        "sum_charging_stations_occupancy": (lh.station_usage, usage),
-        "daily_sum_charging_stations_occupancy": (lh.station_day_usage, usage),
-        "canton_sum_charging_stations_occupancy": (lh.canton_usage, usage),
-        "region_sum_charging_stations_occupancy": (lh.region_usage, usage),
-        "cantons_renewable_charging_shares": (lh.canton_shares, shares),
-        "regions_renewable_charging_shares": (lh.region_shares, shares),
-    })
+    measures = {
+        "sum_charging_stations_occupancy": usage,
+        "daily_sum_charging_stations_occupancy": usage,
+        "canton_sum_charging_stations_occupancy": usage,
+        "region_sum_charging_stations_occupancy": usage,
+        "cantons_renewable_charging_shares": {"kwh": "sum_kwh_at_charging_stations"},
+        "regions_renewable_charging_shares": {"kwh": "sum_kwh_at_charging_stations"},
+    }
+    return quality.reconcile_totals(day, {name: (views[name], columns) for name, columns in measures.items()})
 
 
 def check_production_nulls(spark: SparkSession, lake_dir: str) -> DataFrame:
@@ -816,24 +821,68 @@ def evse_history(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 # ====================================================================== named views
 
-#: The dashboard's views; each bears the name of the job whose rows it shows.
-DASHBOARD_VIEWS = [
-    daily_average_charging_stations_occupancy, sum_charging_stations_occupancy,
-    daily_sum_charging_stations_occupancy, canton_sum_charging_stations_occupancy,
-    region_sum_charging_stations_occupancy, regions_renewable_energy_sources_kw_capacity,
-    regions_renewable_charging_shares, cantons_renewable_charging_shares, cantons_used_renewable_power,
-]
+def dashboard_views(lh: Lakehouse) -> dict[str, DataFrame]:
+    """The dashboard's nine views by name, each named as the job whose rows it shows."""
+    return {
+        "daily_average_charging_stations_occupancy": lh.station_average_usage,
+        "sum_charging_stations_occupancy": lh.station_usage,
+        "daily_sum_charging_stations_occupancy": lh.station_day_usage,
+        "canton_sum_charging_stations_occupancy": lh.canton_usage,
+        "region_sum_charging_stations_occupancy": lh.region_usage,
+        "regions_renewable_energy_sources_kw_capacity": energy.regions_renewable_energy_sources_kw_capacity(lh.plants, lh.regions),
+        "regions_renewable_charging_shares": lh.region_shares,
+        "cantons_renewable_charging_shares": lh.canton_shares,
+        "cantons_used_renewable_power": lh.car_demand,
+    }
+
+
+def publish_views(lh: Lakehouse, views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the dashboard's views, check their totals against the daily fact, and only then
+    make all of them current in one step; returns the stored rows.
+
+    They are also registered in the session under their names, for use in SQL.  After a
+    failed check the views published before stay current.
+    """
+    store = lh.warehouse
+    versions = {name: store.write(f"views/{name}", df) for name, df in views.items()}
+    written = {name: store.rows(f"views/{name}", version) for name, version in versions.items()}
+    wrong = view_totals(lh.day, written).where("not ok").collect()
+    if wrong:
+        raise ValueError("views don't add up to the daily fact: " + ", ".join(f"{r.view_name}.{r.measure}" for r in wrong))
+    store.point("views", CURRENT, versions)
+    for name, rows in written.items():
+        rows.createOrReplaceTempView(name)
+    return written
+
+
+def published_views(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
+    """The views that were published last, all of the same state."""
+    store = Warehouse.for_lake(spark, lake_dir)
+    return {name: store.rows(f"views/{name}", version) for name, version in (store.version("views") or {}).items()}
 
 
 def publish_dashboard_views(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Store the dashboard's views and register them in the session under their
-    names, for use in SQL; returns each view's name, columns and row count."""
-    warehouse = Warehouse.for_lake(spark, lake_dir)
-    listed = []
-    for job in DASHBOARD_VIEWS:
-        name = job.__name__
-        warehouse.replace(f"views/{name}", job(spark, lake_dir)).createOrReplaceTempView(name)
-        view = spark.table(name)
-        listed.append(view.agg(F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"),
-                               F.count("*").alias("n_rows")))
-    return reduce(DataFrame.union, listed)
+    """Publish the dashboard's views; returns each one's name, columns and row count."""
+    lh = _lakehouse(spark, lake_dir)
+    return reduce(DataFrame.union, [
+        view.agg(F.lit(name).alias("view_name"), F.array(*map(F.lit, view.columns)).alias("column_names"), F.count("*").alias("n_rows"))
+        for name, view in publish_views(lh, dashboard_views(lh)).items()])
+
+
+def refresh_dashboard(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Bring the dashboard up to date with the status files that landed, and show what
+    changed: each canton's totals before (NULL if it had none) and after.
+
+    New files go to the status lake, their days are merged into the daily fact, and the
+    views of the new fact are published if their totals agree with it.  Running it again
+    changes nothing.
+    """
+    ingest_status_snapshots(spark, lake_dir)
+    before = _lakehouse(spark, lake_dir).canton_usage
+    fresh = _lakehouse(spark, lake_dir)
+    fresh.day = upsert_occupancy_days(spark, lake_dir)  # all views of this lakehouse follow from it
+    after = publish_views(fresh, dashboard_views(fresh))["canton_sum_charging_stations_occupancy"]
+    old = before.select(F.col("canton_abbreviation").alias("canton"), F.col("sum_occupancy").alias("old_occupancy"),
+                        F.col("sum_kwh").alias("old_kwh"), F.col("sum_cars").alias("old_cars"))
+    return (after.join(old, F.col("canton_abbreviation").eqNullSafe(F.col("canton")), "left")
+            .select("canton_abbreviation", "old_occupancy", "sum_occupancy", "old_kwh", "sum_kwh", "old_cars", "sum_cars"))
