@@ -1,11 +1,10 @@
 """Packing of tokenised documents into training sequences of one length.
 
-Harmonic packing: class j takes the pieces of which j, and no more, fit into a
-sequence, so each of its sequences is full after a fixed number of pieces.  No
-task needs to know what others pack, so it takes one pass and no shuffle.  Two
-cuts keep padding low: a piece much shorter than its class's share is first cut
-to the share of the next class, and the pieces that are left when a task's rows
-end are joined and cut at the sequences' ends.
+Harmonic packing: class j takes the documents of which j, and no more, fit into a
+sequence, so each of its sequences is closed after a fixed number of documents.  No
+task needs to know what others pack, so it takes one pass and no shuffle.  The room
+that closed sequences have left is filled by cutting few documents: first the ends
+of those that are longer than a sequence, then such as fill over half of one.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from chargewell.llm import words
 from chargewell.llm.tokens import encoder
 
 END = 2
+_MOST_CLOSED = 64  # sequences that wait for a long document before any other is cut
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -42,19 +42,12 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 4096, with
     return docs.select("doc_id", "text").mapInArrow(_packed(tokenizer, capacity, with_ids), schema)
 
 
-def share(size: int, capacity: int) -> tuple[int, int]:
-    """The class of a piece of ``size`` ids and how many ids of it to take: all,
-    or the next class's share if the piece would waste over 1/64 of its own."""
-    fit = capacity // size
-    if size * 64 * fit < capacity * 63 and size > 64:
-        return fit + 1, capacity // (fit + 1)
-    return fit, size
-
-
 def _packed(tokenizer: str, capacity: int, with_ids: bool) -> Callable:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 36
-        waiting = defaultdict(list)  # by class and, for short pieces, length: less than a sequence each
+        waiting = defaultdict(list)  # by class: fewer than fit into a sequence
+        closed: list[tuple[list, int]] = []  # sequences with room left, and how much
+        room = 0
         out = []
 
         def close(pieces: list[tuple]) -> None:
@@ -65,20 +58,44 @@ def _packed(tokenizer: str, capacity: int, with_ids: bool) -> Callable:
                 offset += len(ids)
             sequence += 1
 
+        def fill(doc: int | None, at: int, total: int, ids: np.ndarray) -> None:
+            nonlocal room
+            room -= len(ids)
+            while len(ids):
+                pieces, free = closed.pop()
+                pieces.append((doc, at, total, ids[:free]))
+                if len(ids) < free:
+                    closed.append((pieces, free - len(ids)))
+                else:
+                    close(pieces)
+                at, ids = at + free, ids[free:]
+
         for batch in words.slices(batches, "text", 1 << 20):
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids, at = encoder(tokenizer).encode(text, END), 0
-                while at < len(ids):
-                    fit, size = share(min(len(ids) - at, capacity), capacity)
-                    full = waiting[fit]
-                    full.append((doc, at, len(ids), ids[at:at + size]))
-                    at += size
-                    if len(full) == fit:
-                        close(waiting.pop(fit))
+                total = len(ids)
+                while total - at > capacity:
+                    close([(doc, at, total, ids[at:at + capacity])])
+                    at += capacity
+                rest = (doc, at, total, ids[at:])
+                size = total - at
+                if room >= size and (at or 2 * size > capacity or len(closed) > _MOST_CLOSED):
+                    fill(*rest)
+                    continue
+                own = waiting[capacity // size]
+                own.append(rest)
+                if len(own) == capacity // size:
+                    free = capacity - sum(len(p[3]) for p in waiting.pop(capacity // size))
+                    if free:
+                        closed.append((own, free))
+                        room += free
+                    else:
+                        close(own)
             if out:
                 yield _batch(out, with_ids)
                 out.clear()
-        for pieces in _joined([p for c in sorted(waiting) for p in waiting[c]], capacity):
+        left = [p for pieces, _ in closed for p in pieces] + [p for c in sorted(waiting) for p in waiting[c]]
+        for pieces in _joined(left, capacity):
             close(pieces)
         encoder(tokenizer).forget()
         if out:

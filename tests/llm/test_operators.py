@@ -18,7 +18,7 @@ from chargewell.llm.decontaminate import contamination
 from chargewell.llm.near_duplicates import near_duplicate_groups
 from chargewell.llm.nearest import top_by_inner_product
 from chargewell.llm.packing import packed_sequences
-from chargewell.llm.personal_data import personal_spans
+from chargewell.llm.personal_data import personal_spans, without_personal_data
 from chargewell.llm.repeated_passages import repeated_passages
 from chargewell.llm.secrets import secret_spans, without_secrets
 from chargewell.llm.token_files import read_token_files, write_token_files
@@ -168,6 +168,17 @@ def test_words_that_give_a_person_away(spark):
     spans = {r.doc_id: r.spans for r in personal_spans(table(spark, texts)).collect()}
     at = texts[0].index("Quillfeather")
     assert f"term:{at}:{at + 12}" in spans[0] and all("term" not in spans[i] for i in range(6, 15))
+    clean = {r.doc_id: r for r in without_personal_data(table(spark, [*texts, *ODD])).collect()}
+    assert clean[0].text == texts[0].replace("Quillfeather", "<term>").replace("q@mail.example", "<email>")
+    assert clean[6].text == texts[6].replace("p0@mail.example", "<email>") and clean[6].hits == "clash"
+    assert [clean[15 + i].text for i in range(len(ODD))] == ODD
+
+
+def test_documents_that_fit_are_seldom_cut(spark):
+    chance = random.Random(4)
+    texts = [" ".join(prose(i, int(chance.lognormvariate(5.5, 1)))) for i in range(1500)]
+    pieces = packed_sequences(table(spark, texts).coalesce(1), queries.tokenizer_file("word_bpe_49k.json")).where("doc_tokens <= 4096")
+    assert pieces.where("length < doc_tokens").select("doc_id").distinct().count() <= 0.1 * pieces.select("doc_id").distinct().count()
 
 
 def test_passages_of_over_fifty_words(spark):
