@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,20 +72,23 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 4000) -> LanguageM
     return LanguageModel(languages, counts)
 
 
-def identified(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` (which has text), with
-    lang_pred and score (0 to 1) as ``LanguageModel.predict`` gives them."""
+def identified(docs: DataFrame, model: LanguageModel, keep: list[str], within: str | None = None) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, with lang_pred and score (0 to 1) of
+    its text as ``LanguageModel.predict`` gives them.  The text is the column ``text``, or that
+    field of the kept column ``within``, so that it needn't be sent twice."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if within:
+            batches = (b.add_column(0, "_text", pc.struct_field(b.column(within), "text")) for b in batches)
         for batch in words.slices(batches, "_text"):
             found = [shared.value.predict(t) for t in batch.column("_text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[1:], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 names=fields.names)
 
-    return docs.select(F.col("text").alias("_text"), *keep).mapInArrow(score, fields)
+    return docs.select(*[F.col("text").alias("_text")] * (not within), *keep).mapInArrow(score, fields)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
