@@ -22,7 +22,7 @@ from chargewell.operators import samples as samples_ops
 from chargewell.operators.contracts import contract_findings, enforce
 from chargewell.operators.stats import (describe_numeric, profile_columns,
                                         sorted_domains, value_counts)
-from chargewell.plans import coverage, energy, occupancy, patterns, quality, stations, uptime, views
+from chargewell.plans import coverage, crowding, energy, forecast, occupancy, patterns, quality, stations, uptime, views
 from chargewell.plans import warehouse as wh
 from chargewell.sources import feeds, sinks, text
 from chargewell.sources.delimited import read_delimited
@@ -121,6 +121,11 @@ class Lakehouse:
     def evse_lake(self) -> DataFrame:
         return self._derived("evse_lake", ["evse_master"], lambda: feeds.latest_evse_listing(self.master_pages))
 
+    @cached_property
+    def station_polls(self) -> DataFrame:
+        return self._derived("station_polls", ["status_history", "evse_master"],
+                             lambda: stations.station_polls(self.history, self.evse_lake))
+
     @cached_property
     def power(self) -> DataFrame:
         return occupancy.evse_power(self.evse_lake)
@@ -790,6 +795,24 @@ def station_full_times(spark: SparkSession, lake_dir: str) -> DataFrame:
     return stations.station_full_times(lh.history, lh.evse_lake)
 
 
+def full_station_alternatives(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where else a driver could have gone, for every time a station was full."""
+    lh = _lakehouse(spark, lake_dir)
+    return crowding.full_station_alternatives(lh.station_polls, lh.locations)
+
+
+def propose_charger_sites(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Where new chargers would relieve the most full stations nearby, best first."""
+    lh = _lakehouse(spark, lake_dir)
+    return crowding.propose_charger_sites(lh.station_polls, lh.locations)
+
+
+def forecast_station_occupancy(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How busy each station will be in each of the 48 hours after the history's last day."""
+    lh = _lakehouse(spark, lake_dir)
+    return forecast.forecast_station_occupancy(lh.samples, lh.evse_lake)
+
+
 def operator_uptime(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Which operators keep their charge points working: uptime, outages, time to repair."""
     lh = _lakehouse(spark, lake_dir)

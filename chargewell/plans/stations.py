@@ -12,19 +12,31 @@ from chargewell.operators.samples import combined_status, status_readings
 AVAILABLE = "Available"
 
 
+def evse_stations(evse_lake: DataFrame) -> DataFrame:
+    """(evse_id, charging_station_id) of every EVSE that has a station."""
+    return (evse_lake.select(F.col("EvseID").alias("evse_id"), F.col("ChargingStationId").alias("charging_station_id"))
+            .dropna())
+
+
+def station_polls(history: DataFrame, evse_lake: DataFrame) -> DataFrame:
+    """One row per station and poll: whether it is full, and its number of available EVSEs.
+
+    A poll is full if one of its samples is occupied and none available.  EVSEs
+    without a station are left out.
+    """
+    n_free = F.count_if(F.col("status") == AVAILABLE)
+    return (status_readings(history).groupBy("evse_id", "ts").agg(combined_status()).join(evse_stations(evse_lake), "evse_id")
+            .groupBy("charging_station_id", "ts")
+            .agg((F.bool_or(F.col("status") == OCCUPIED) & (n_free == 0)).alias("full"), n_free.alias("n_free")))
+
+
 def station_full_times(history: DataFrame, evse_lake: DataFrame) -> DataFrame:
     """Per station, how many of its polls find it full and its longest full spell.
 
-    A poll is full if one of its samples is occupied and none available.  EVSEs
-    without a station are left out.  Samples are reduced to one row per station
-    and poll before polls are put in order.
+    Samples are reduced to one row per station and poll (``station_polls``) before
+    polls are put in order.
     """
-    stations = (evse_lake.select(F.col("EvseID").alias("evse_id"), F.col("ChargingStationId").alias("charging_station_id"))
-                .dropna())
-    readings = status_readings(history)
-    polls = (readings.groupBy("evse_id", "ts").agg(combined_status()).join(stations, "evse_id")
-             .groupBy("charging_station_id", "ts")
-             .agg((F.bool_or(F.col("status") == OCCUPIED) & ~F.bool_or(F.col("status") == AVAILABLE)).alias("full")))
+    polls = station_polls(history, evse_lake)
     # a spell's polls share the number of polls before them that weren't full
     in_order = Window.partitionBy("charging_station_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
     spells = (polls.withColumn("spell", F.count_if(~F.col("full")).over(in_order))
@@ -32,7 +44,8 @@ def station_full_times(history: DataFrame, evse_lake: DataFrame) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("polls"), F.count_if("full").alias("full_polls"),
                    F.min(F.when(F.col("full"), F.col("ts"))).alias("start")))
     longest = F.struct("full_polls", -F.unix_micros("start"))
-    evses = readings.select("evse_id").distinct().join(stations, "evse_id").groupBy("charging_station_id").agg(F.count(F.lit(1)).alias("n_evses"))
+    evses = (status_readings(history).select("evse_id").distinct().join(evse_stations(evse_lake), "evse_id")
+             .groupBy("charging_station_id").agg(F.count(F.lit(1)).alias("n_evses")))
     return (spells.groupBy("charging_station_id")
             .agg(F.sum("polls").alias("n_polls"), F.sum("full_polls").alias("n_full_polls"),
                  F.max("full_polls").alias("longest_full_polls"), F.max_by("start", longest).alias("longest_full_start"))
