@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargewell.llm import words
@@ -72,23 +71,27 @@ def learn_languages(docs: DataFrame, rows_per_language: int = 4000) -> LanguageM
     return LanguageModel(languages, counts)
 
 
-def identified(docs: DataFrame, model: LanguageModel, keep: list[str], within: str | None = None) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs``, with lang_pred and score (0 to 1) of
-    its text as ``LanguageModel.predict`` gives them.  The text is the column ``text``, or that
-    field of the kept column ``within``, so that it needn't be sent twice."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+def language_of(spark: SparkSession, text: str | Column, model: LanguageModel) -> Column:
+    """lang_pred and score (0 to 1) of a text column, as ``LanguageModel.predict`` gives them.
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if within:
-            batches = (b.add_column(0, "_text", pc.struct_field(b.column(within), "text")) for b in batches)
-        for batch in words.slices(batches, "_text"):
-            found = [shared.value.predict(t) for t in batch.column("_text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                names=fields.names)
+    Only texts go to Python and only the two fields come back; a row's other columns
+    stay where they are, whatever their names."""
+    shared = spark.sparkContext.broadcast(model)
 
-    return docs.select(*[F.col("text").alias("_text")] * (not within), *keep).mapInArrow(score, fields)
+    @F.arrow_udf("lang_pred string, score double")
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [shared.value.predict(t.as_py()) for t in texts]  # one text at a time is a Python string
+            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                                             names=["lang_pred", "score"])
+
+    return judged(text)
+
+
+def identified(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs``, with lang_pred and score of its text."""
+    judged = language_of(docs.sparkSession, "text", model)
+    return docs.select(*keep, judged.lang_pred.alias("lang_pred"), judged.score.alias("score"))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
