@@ -25,8 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, lake_dir: str) -> DataF
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    judged = language.identified(docs.select(F.struct("*").alias("doc")), model, ["doc"], within="doc")
-    return judged.where(judged.lang_pred != language.UNKNOWN).select("doc.*")
+    return docs.where(language.language_of(spark, "text", model).lang_pred != language.UNKNOWN)
 
 
 def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
