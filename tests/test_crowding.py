@@ -52,6 +52,21 @@ def test_the_nearest_free_station_is_found_near_and_far(spark):
     assert {(r[0], r[1]): (r[3] and round(r[3], 9), r[2], r[4]) for r in rows} == expected
 
 
+def test_many_free_stations_nearby_are_not_paired_with_every_full_one(spark):
+    """A dense city at one poll: each full station moves once, not once per neighbour."""
+    n = 20_000
+    polls = spark.range(2 * n).select(F.format_string("S%06d", "id").alias("charging_station_id"), F.lit(NOON).alias("ts"),
+                                      (F.col("id") < n).alias("full"), F.when(F.col("id") < n, 0).otherwise(2).cast("long").alias("n_free"))
+    # full station i stands 1 m west of free station n + i, on a grid 20 m wide
+    i = F.col("id") % n
+    locations = spark.range(2 * n).select(F.format_string("S%06d", "id").alias("charging_station_id"),
+                                          (8 + i % 141 * 0.00027 + F.when(F.col("id") < n, -0.00001).otherwise(0)).alias("coordinate_east"),
+                                          (47 + F.floor(i / 141) * 0.00018).alias("coordinate_nord"))
+    found = crowding.full_station_alternatives(polls, locations)
+    right = F.substring("alternative_station_id", 2, 6).cast("int") == F.substring("charging_station_id", 2, 6).cast("int") + n
+    assert found.agg(F.count("*"), F.count_if(right & (F.col("distance_km") < 0.002))).first() == (n, n)
+
+
 def _greedy(polls, places, n_sites, radius_km):
     """The sites chosen one by one."""
     left, chosen = {s: n for s, n in polls.items() if s in places}, []

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from chargewell.functions.time import POLL_STAMP_PATTERN, poll_time
 from chargewell.operators.samples import arrivals, daily_activity, status_samples
 from chargewell.plans.occupancy import (legacy_occupancy_day, occupancy_day,
                                         occupancy_period)
@@ -101,3 +102,16 @@ def test_excluded_evse_and_missing_power(spark):
     power = spark.createDataFrame([("+41*002*152*1", 22.0)], "evse_id string, power double")
     day = occupancy_day(daily_activity(status_samples(status_rows(spark, rows))), power)
     assert day.count() == 0
+
+
+def test_stamps_are_read_as_by_their_pattern(spark):
+    """Also those that only look like stamps; all are made up for the test."""
+    stamps = ["20240401-000029", "20240229-235959", "20230229-101010", "20240230-000000", "20240401-240000", "20240401-235960",
+              "20241301-000000", "20240100-000000", "2024040a-000000", "20240401 000000", " 0240401-000000", "20240401-00005.",
+              "20240401-00002 ", "-2024401-000000", "+20240401-000029", "00010101-000000", "09991231-235959", "99991231-235959",
+              "20240401-0000291", "20240401", "", None]
+    by_pattern = F.try_to_timestamp(F.concat("s", F.lit("+0000")), F.lit(POLL_STAMP_PATTERN + "xx"))
+    rows = (spark.createDataFrame([(s,) for s in stamps], "s string")
+            .select("s", F.unix_micros(poll_time(F.col("s"))).alias("got"), F.unix_micros(by_pattern).alias("expected")).collect())
+    assert [(r.s, r.got) for r in rows] == [(r.s, r.expected) for r in rows]
+    assert rows[0].got == 1711929629000000
