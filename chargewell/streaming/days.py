@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chargewell.functions.time import utc_date
-from chargewell.operators.samples import date_layout, status_readings, status_samples
+from chargewell.operators.samples import date_layout, status_samples
 
 _SAMPLES = "evse_id string, ts timestamp, occupied boolean"
 
@@ -40,7 +40,9 @@ def start_days(rows: DataFrame, sink: str, checkpoint: str, summary: Summary) ->
         spark = batch.sparkSession
         (date_layout(status_samples(batch).withColumn("date", utc_date(F.col("ts")))).withColumn("batch", F.lit(number))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(f"{sink}/samples"))
-        polled = {r.date for r in status_readings(batch).select(utc_date(F.col("ts")).alias("date")).distinct().collect()}
+        # the folders just written tell the batch's days; its rows needn't be read again
+        logged = spark.read.schema(f"{_SAMPLES}, date date, batch int").parquet(f"{sink}/samples")
+        polled = {r.date for r in logged.where(F.col("batch") == number).select("date").distinct().collect()}
         before = spark.read.parquet(f"{sink}/progress/batch={number - 1}").first().latest if number else None
         latest = max(polled | {before} - {None}, default=None)
         over = sorted(day for day in polled | {before} - {None} if day < latest and (day in polled or day == before))

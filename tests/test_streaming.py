@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from chargewell import jobs
 from chargewell.operators.samples import arrivals, daily_activity, status_samples
 from chargewell.sources import feeds
@@ -84,6 +86,21 @@ def test_a_day_is_emitted_when_it_is_over_and_corrected_once(spark, scratch_dir)
     assert now == {(1, 4), (2, 2)}  # the open day too
 
 
+def test_landed_rows_are_read_once(spark, scratch_dir):
+    landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
+    _land(spark, _rows([("E1", "Occupied", stamp("2024-04-01", f"10:{i}")) for i in range(10, 30)]), STATUS_DDL, landing)
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(status):
+        seen.add(1)
+        return status
+
+    rows = occupancy.status_stream(spark, landing).withColumn("EVSEStatus", F.udf(count, "string").asNondeterministic()("EVSEStatus"))
+    occupancy.start_daily_occupancy(rows, sink, ckpt).awaitTermination()
+    assert seen.value == 20
+    assert [r.day_occupancy for r in occupancy.read_daily_occupancy(spark, sink).collect()] == [20]
+
+
 def test_arrivals_corrected_by_late_samples(spark, scratch_dir):
     landing, sink, ckpt = (os.path.join(scratch_dir, p) for p in ("landing", "sink", "ckpt"))
     steps = [
