@@ -174,6 +174,15 @@ def test_words_that_give_a_person_away(spark):
     assert [clean[15 + i].text for i in range(len(ODD))] == ODD
 
 
+def test_names_far_from_an_address_are_marked_in_every_document(spark):
+    texts = [f"q@mail.example {' '.join(prose(i, 60))} Quillfeather" for i in range(6)]
+    texts += [f"{' '.join(prose(i + 200, 30))} p{i}@mail.example" for i in range(60)]
+    texts += ["we met Quillfeather and QUILLFEATHER, not Quillfeathers or x-Quillfeather", "quillfeather@mail.example"]
+    clean = {r.doc_id: r.text for r in without_personal_data(table(spark, texts)).collect()}
+    assert clean[0] == texts[0].replace("Quillfeather", "<term>").replace("q@mail.example", "<email>")
+    assert clean[66] == "we met <term> and <term>, not Quillfeathers or x-Quillfeather" and clean[67] == "<email>"
+
+
 def test_documents_that_fit_are_seldom_cut(spark):
     chance = random.Random(4)
     texts = [" ".join(prose(i, int(chance.lognormvariate(5.5, 1)))) for i in range(1500)]
