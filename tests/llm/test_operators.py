@@ -227,6 +227,15 @@ def test_a_changed_passage_whose_parts_occur_earlier(spark):
     assert {(r.doc_id, r.other_doc_id, r.same_words) for r in found} == {(7, 6, 232)}
 
 
+def test_a_changed_passage_between_documents_that_hold_parts(spark):
+    passage = prose(51, 240)
+    changed = [w if i % 30 else "other" for i, w in enumerate(passage)]
+    parts = [prose(60 + i, 20) + passage[38 * (i % 6):38 * (i % 6) + 45] + prose(80 + i, 20) for i in range(12)]
+    texts = parts[:6] + [prose(95, 10) + passage + prose(96, 9)] + parts[6:] + [prose(97, 30) + changed]
+    found = repeated_passages(table(spark, [" ".join(t) for t in texts])).collect()
+    assert {(r.doc_id, r.other_doc_id) for r in found} == {(13, 6)} and sum(r.same_words for r in found) >= 200
+
+
 def test_most_repeated_passages_are_found(spark):
     """Against all pairs: documents made of shared passages, cut and changed at random."""
     chance, shared = random.Random(9), [prose(500 + i, 300) for i in range(12)]
