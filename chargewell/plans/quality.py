@@ -153,8 +153,13 @@ def flapping_evses(samples: DataFrame, min_samples: int = 6,
 
     Columns: evse_id, date, samples, flips, flip_share.
     """
+    return flapping_days(day_flips(samples), min_samples, min_flip_share)
+
+
+def flapping_days(flips: DataFrame, min_samples: int = 6, min_flip_share: float = 0.8) -> DataFrame:
+    """``flapping_evses`` from each day's samples and flips."""
     pairs = F.col("samples") - F.lit(1)
-    return (day_flips(samples)
+    return (flips
             .where((F.col("samples") >= F.lit(min_samples))
                    & (F.col("flips") >= F.lit(min_flip_share) * pairs))
             .select("evse_id", "date", "samples", "flips",

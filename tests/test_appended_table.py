@@ -87,3 +87,25 @@ def test_day_pieces_follow_changed_sample_dates(spark, scratch_dir):
     want = sorted(tuple(r) for r in daily_activity(sample_table(status_rows(spark, FIRST + SECOND))).collect())
     assert got == want
     assert _files(data, "2024-04-01") == untouched
+
+
+def test_packed_days_hold_the_same_samples_and_pieces(spark):
+    from chargewell.operators.samples import (day_flips, day_pieces, merge_sample_days, packed_flips, packed_pieces,
+                                              sample_days, unpacked)
+    odd = [("D", "Occupied", s) for s in ("20240230-100000", "20240401-240000", "20240401-10000", " 0240401-100000", "09990101-000001", None)]
+    turns = [("E", "Occupied" if i % 3 else "Unknown", stamp("2024-04-03", f"{i:02}:30")) for i in range(24)]
+    first, second = [status_rows(spark, rows) for rows in (FIRST + odd + turns[::2], SECOND + odd + turns[1::2] + FIRST)]
+    samples = sample_table(first.union(second))
+    for days in (sample_days(first.union(second)), merge_sample_days(sample_days(first), sample_days(second))):
+        assert _rows(unpacked(days)) == _rows(samples)
+        for packed, plain in ((packed_pieces(days), day_pieces(samples)), (packed_flips(days), day_flips(samples))):
+            assert sorted(map(tuple, packed.select(plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_samples_are_moved_once_and_packed(spark, scratch_dir):
+    from chargewell.operators.samples import packed_flips, packed_pieces, sample_days
+    days = sample_days(status_rows(spark, FIRST))
+    assert days._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    days.write.parquet(f"{scratch_dir}/days")
+    for work in (packed_pieces, packed_flips):
+        assert "Exchange" not in work(spark.read.parquet(f"{scratch_dir}/days"))._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 import random
 
 import pytest
@@ -14,6 +16,7 @@ from chargewell.lake import Lake
 from chargewell.operators.samples import status_samples
 from chargewell.plans import crowding
 from chargewell.plans.forecast import forecast_station_occupancy
+from chargewell.session import checkpoint_root
 from chargewell.sources import feeds
 from tests.conftest import lake
 from tests.helpers import stamp, status_rows
@@ -134,3 +137,17 @@ def test_forecast_is_better_than_a_flat_one(spark):
            .join(flat, "charging_station_id")
            .agg(error("expected_occupancy_rate").alias("ours"), error("flat").alias("flat"), F.count("*").alias("n")).first())
     assert row.n > 1000 and row.ours < 0.96 * row.flat
+
+
+def test_stations_close_together_leave_no_pairs_on_disk(spark):
+    n = 2000  # all within 5 km of each other, so 4 million pairs
+    polls = spark.range(n).select(F.format_string("S%04d", "id").alias("charging_station_id"), F.lit(NOON).alias("ts"),
+                                  F.lit(True).alias("full"), F.lit(0).cast("long").alias("n_free"))
+    locations = spark.range(n).select(F.format_string("S%04d", "id").alias("charging_station_id"),
+                                      (8 + F.col("id") * 1e-6).alias("coordinate_east"), F.lit(47.0).alias("coordinate_nord"))
+    folder = checkpoint_root(spark).removeprefix("file:")
+    size = lambda: {p: os.path.getsize(p) for p in glob.glob(f"{folder}/**/part-*", recursive=True)}
+    before = size()
+    rows = crowding.propose_charger_sites(polls, locations).collect()
+    assert [(r.charging_station_id, r.relieved_stations) for r in rows] == [("S0000", n)]
+    assert sum(s for p, s in size().items() if p not in before) < 5_000_000
