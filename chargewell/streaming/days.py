@@ -16,32 +16,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargewell.functions.time import utc_date
-from chargewell.operators.samples import date_layout, status_samples
+from chargewell.operators.samples import PACKED_DAYS, repacked, sample_days
 
-_SAMPLES = "evse_id string, ts timestamp, occupied boolean"
-
-#: From samples (evse_id, ts, occupied) of some days to rows with a ``date``.
+#: From packed samples (``sample_days``) of some days to rows with a ``date``.
 Summary = Callable[[DataFrame], DataFrame]
 
 
 def _samples(spark: SparkSession, sink: str, days: list[dt.date]) -> DataFrame:
     """The logged samples of the given days, from their folders alone."""
     if not days:
-        return spark.createDataFrame([], _SAMPLES)
-    logged = (spark.read.schema(_SAMPLES).option("basePath", f"{sink}/samples")
-              .parquet(*[f"{sink}/samples/date={day}" for day in days]))
-    return logged.groupBy("evse_id", "ts").agg(F.bool_or("occupied").alias("occupied"))
+        return spark.createDataFrame([], PACKED_DAYS)
+    return repacked(spark.read.schema(PACKED_DAYS).option("basePath", f"{sink}/packed_samples")
+                    .parquet(*[f"{sink}/packed_samples/date={day}" for day in days]))
 
 
 def start_days(rows: DataFrame, sink: str, checkpoint: str, summary: Summary) -> StreamingQuery:
     """Keep the results of all days that are over below the folder ``sink``."""
     def update(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        (date_layout(status_samples(batch).withColumn("date", utc_date(F.col("ts")))).withColumn("batch", F.lit(number))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(f"{sink}/samples"))
+        (sample_days(batch).withColumn("batch", F.lit(number))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(f"{sink}/packed_samples"))
         # the folders just written tell the batch's days; its rows needn't be read again
-        logged = spark.read.schema(f"{_SAMPLES}, date date, batch int").parquet(f"{sink}/samples")
+        logged = spark.read.schema(f"{PACKED_DAYS}, batch int").parquet(f"{sink}/packed_samples")
         polled = {r.date for r in logged.where(F.col("batch") == number).select("date").distinct().collect()}
         before = spark.read.parquet(f"{sink}/progress/batch={number - 1}").first().latest if number else None
         latest = max(polled | {before} - {None}, default=None)
